@@ -12,7 +12,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import cleaning
-from basketry.plans import reports
+from basketry.plans import reports, sales
 from basketry.sources.exports import read_export
 
 
@@ -87,3 +87,61 @@ def cleaned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def cleaned_items(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.cleaned_items(_items(spark, source_dir))
+
+
+# Sales analytics.
+
+def daily_revenue(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.daily_revenue(_items(spark, source_dir), _orders(spark, source_dir))
+
+
+def monthly_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.monthly_revenue_by_category(_items(spark, source_dir),
+                                             _orders(spark, source_dir))
+
+
+def top_categories_per_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.top_categories_per_month(_items(spark, source_dir), _orders(spark, source_dir))
+
+
+def rolling_7day_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.rolling_7day_revenue_by_category(_items(spark, source_dir),
+                                                  _orders(spark, source_dir))
+
+
+def net_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.net_revenue_by_category(_items(spark, source_dir), _orders(spark, source_dir))
+
+
+def cancelled_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.cancelled_revenue_by_category(_items(spark, source_dir),
+                                               _orders(spark, source_dir))
+
+
+def gift_card_sales_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.gift_card_sales_by_month(_items(spark, source_dir), _orders(spark, source_dir))
+
+
+def refund_lines_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.refund_lines_by_category(_items(spark, source_dir), _orders(spark, source_dir))
+
+
+def revenue_by_channel(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_by_channel(_orders(spark, source_dir))
+
+
+def cancellation_rate_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.cancellation_rate_by_month(_orders(spark, source_dir))
+
+
+def revenue_by_country(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_by_country(_customers(spark, source_dir), _orders(spark, source_dir))
+
+
+def revenue_by_customer_tag(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_by_customer_tag(_customers(spark, source_dir),
+                                         _orders(spark, source_dir))
+
+
+def price_outliers_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.price_outliers_by_category(_items(spark, source_dir))
