@@ -12,7 +12,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import cleaning
-from basketry.plans import reports, sales
+from basketry.plans import customers as customers_plans
+from basketry.plans import orders as orders_plans
+from basketry.plans import quality, reports, sales
 from basketry.sources.exports import read_export
 
 
@@ -145,3 +147,95 @@ def revenue_by_customer_tag(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def price_outliers_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return sales.price_outliers_by_category(_items(spark, source_dir))
+
+
+def _updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_export(spark, source_dir, "order_updates")
+
+
+# Order versions, change feed, reconciliation.
+
+def latest_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_plans.latest_order_versions(_orders(spark, source_dir))
+
+
+def apply_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_plans.apply_order_updates(_orders(spark, source_dir),
+                                            _updates(spark, source_dir))
+
+
+def reports_after_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_plans.reports_after_order_updates(
+        _items(spark, source_dir), _orders(spark, source_dir), _updates(spark, source_dir))
+
+
+def order_total_reconciliation(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_plans.order_total_reconciliation(_orders(spark, source_dir),
+                                                   _items(spark, source_dir))
+
+
+def basket_size_distribution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_plans.basket_size_distribution(_orders(spark, source_dir),
+                                                 _items(spark, source_dir))
+
+
+def average_order_value_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_plans.average_order_value_by_month(_orders(spark, source_dir))
+
+
+def sampled_orders_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    rows = read_export(spark, source_dir, "order_headers", with_row_position=True)
+    return orders_plans.sampled_orders_by_month(
+        rows, fraction=0.01, seed=42, row_identity=["_source_file", "_source_row"])
+
+
+# Customers.
+
+def customer_first_last_order(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.customer_first_last_order(_orders(spark, source_dir))
+
+
+def repeat_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.repeat_customers(_orders(spark, source_dir))
+
+
+def customer_rfm(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.customer_rfm(_orders(spark, source_dir))
+
+
+def cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.cohort_retention(_orders(spark, source_dir))
+
+
+def running_spend_per_customer(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.running_spend_per_customer(_orders(spark, source_dir))
+
+
+def customer_email_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.customer_email_conflicts(_customers(spark, source_dir))
+
+
+def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.customer_identity_resolution(_customers(spark, source_dir))
+
+
+def most_purchased_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.most_purchased_persons(_customers(spark, source_dir),
+                                                  _orders(spark, source_dir))
+
+
+# Data quality.
+
+def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.data_quality_profile(_customers(spark, source_dir),
+                                        _orders(spark, source_dir), _items(spark, source_dir))
+
+
+def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.duplicate_keys(_customers(spark, source_dir), _orders(spark, source_dir),
+                                  _items(spark, source_dir))
+
+
+def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.orphan_rows(_items(spark, source_dir), _orders(spark, source_dir),
+                               _customers(spark, source_dir))
