@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import cleaning
 from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
-from basketry.plans import quality, reports, sales
+from basketry.plans import quality, refresh, reports, sales
 from basketry.sources.exports import read_export
 
 
@@ -239,3 +239,53 @@ def duplicate_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
     return quality.orphan_rows(_items(spark, source_dir), _orders(spark, source_dir),
                                _customers(spark, source_dir))
+
+
+# Loads, refresh and catalog publishing. Published datasets live in the
+# catalog database ``DATABASE`` under the session's warehouse folder.
+
+DATABASE = "shop"
+
+
+def _load(spark: SparkSession, source_dir: str, export: str, table: str) -> DataFrame:
+    published, _ = refresh.load_table(read_export(spark, source_dir, export), DATABASE, table)
+    return spark.read.parquet(published.location)
+
+
+def ingest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, "shoppers", "customers")
+
+
+def ingest_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, "order_headers", "orders")
+
+
+def ingest_items(spark: SparkSession, source_dir: str) -> DataFrame:
+    return _load(spark, source_dir, "order_lines", "items")
+
+
+def cleaned_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    published, _ = refresh.load_table(cleaning.cleaned_customers(_customers(spark, source_dir)),
+                                      DATABASE, "cleaned_customers")
+    return spark.read.parquet(published.location)
+
+
+def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_all(spark, _customers(spark, source_dir), _orders(spark, source_dir),
+                               _items(spark, source_dir), database=DATABASE).summary
+
+
+def refresh_all_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.refresh_all(spark, _customers(spark, source_dir), _orders(spark, source_dir),
+                               _items(spark, source_dir), database=DATABASE,
+                               source="cleaned").summary
+
+
+def dataset_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.dataset_row_counts(_customers(spark, source_dir), _orders(spark, source_dir),
+                                      _items(spark, source_dir))
+
+
+def dataset_previews(spark: SparkSession, source_dir: str) -> DataFrame:
+    return refresh.dataset_previews(_customers(spark, source_dir), _orders(spark, source_dir),
+                                    _items(spark, source_dir))
