@@ -15,6 +15,7 @@ from basketry.operators import cleaning
 from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
 from basketry.plans import quality, refresh, reports, sales
+from basketry.sources import landing
 from basketry.sources.exports import read_export
 
 
@@ -289,3 +290,21 @@ def dataset_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
 def dataset_previews(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.dataset_previews(_customers(spark, source_dir), _orders(spark, source_dir),
                                     _items(spark, source_dir))
+
+
+# Landing files.
+
+def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return read_export(spark, source_dir, "landing_files")
+
+
+def ingest_items_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.parsed_items(_landing(spark, source_dir))
+
+
+def quarantine_bad_landing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.quarantined_lines(_landing(spark, source_dir))
+
+
+def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
+    return landing.landing_file_audit(_landing(spark, source_dir))
