@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import cleaning
 from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
-from basketry.plans import quality, refresh, reports, sales
+from basketry.plans import approximate, baskets, quality, refresh, reports, sales
 from basketry.sources import landing
 from basketry.sources.exports import read_export
 
@@ -308,3 +308,25 @@ def quarantine_bad_landing_rows(spark: SparkSession, source_dir: str) -> DataFra
 
 def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
     return landing.landing_file_audit(_landing(spark, source_dir))
+
+
+# Approximate statistics and basket analysis.
+
+def approx_distinct_customers_by_month(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_distinct_customers_by_month(_orders(spark, source_dir))
+
+
+def approx_order_total_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_order_total_quantiles(_orders(spark, source_dir))
+
+
+def approx_heavy_hitter_skus(spark: SparkSession, source_dir: str) -> DataFrame:
+    return approximate.approx_heavy_hitter_skus(_items(spark, source_dir))
+
+
+def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.frequent_itemsets(_items(spark, source_dir), _orders(spark, source_dir))
+
+
+def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
+    return baskets.association_rules(_items(spark, source_dir), _orders(spark, source_dir))
