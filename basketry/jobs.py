@@ -14,8 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from basketry.operators import cleaning
 from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
-from basketry.plans import approximate, baskets, quality, refresh, reports, sales
-from basketry.sources import landing
+from basketry.plans import approximate, baskets, models, quality, refresh, reports, sales
+from basketry.sources import catalog, landing
 from basketry.sources.exports import read_export
 
 
@@ -330,3 +330,27 @@ def frequent_itemsets(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     return baskets.association_rules(_items(spark, source_dir), _orders(spark, source_dir))
+
+
+# Predictive jobs.
+
+def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    model_path = f"{catalog.ensure_database(spark, DATABASE)}/_models/cancellation_model"
+    trained = models.train_cancellation_model(_orders(spark, source_dir),
+                                              _items(spark, source_dir),
+                                              _customers(spark, source_dir),
+                                              model_path=model_path)
+    return trained.scores
+
+
+def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.customer_segments(_orders(spark, source_dir))
+
+
+def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.product_recommendations(_items(spark, source_dir), _orders(spark, source_dir))
+
+
+def demand_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return models.demand_forecast_by_category(_items(spark, source_dir),
+                                              _orders(spark, source_dir))
