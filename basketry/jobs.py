@@ -16,7 +16,11 @@ from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
 from basketry.plans import approximate, baskets, models, quality, refresh, reports, sales
 from basketry.sources import catalog, landing
-from basketry.sources.exports import read_export
+from basketry.session import ensure_checkpoint_dir, scratch_path
+from basketry.sources.exports import read_export, read_stream_export
+from basketry.streaming import aggregates as stream_aggregates
+from basketry.streaming import landing as stream_landing
+from basketry.streaming import updates as stream_updates
 
 
 def _customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -217,10 +221,12 @@ def customer_email_conflicts(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFrame:
+    _work_root(spark)
     return customers_plans.customer_identity_resolution(_customers(spark, source_dir))
 
 
 def most_purchased_persons(spark: SparkSession, source_dir: str) -> DataFrame:
+    _work_root(spark)
     return customers_plans.most_purchased_persons(_customers(spark, source_dir),
                                                   _orders(spark, source_dir))
 
@@ -335,6 +341,7 @@ def association_rules(spark: SparkSession, source_dir: str) -> DataFrame:
 # Predictive jobs.
 
 def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
+    _work_root(spark)
     model_path = f"{catalog.ensure_database(spark, DATABASE)}/_models/cancellation_model"
     trained = models.train_cancellation_model(_orders(spark, source_dir),
                                               _items(spark, source_dir),
@@ -348,9 +355,70 @@ def customer_segments(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def product_recommendations(spark: SparkSession, source_dir: str) -> DataFrame:
+    _work_root(spark)
     return models.product_recommendations(_items(spark, source_dir), _orders(spark, source_dir))
 
 
 def demand_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
     return models.demand_forecast_by_category(_items(spark, source_dir),
                                               _orders(spark, source_dir))
+
+
+# Streaming jobs. Each run reads the export as a file stream to the end
+# (``availableNow``), keeps its progress under a fresh folder in the shared
+# checkpoint folder, and returns the published result.
+
+def _work_root(spark: SparkSession) -> str:
+    """The shared checkpoint folder; defaults to one under the warehouse if unset."""
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+    return ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
+
+
+def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
+    _work_root(spark)
+    root = scratch_path(spark, f"stream-{name}")
+    return f"{root}/output", f"{root}/checkpoint"
+
+
+def stream_orders_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "orders-per-hour")
+    stream_aggregates.start_orders_per_hour(
+        read_stream_export(spark, source_dir, "order_headers"), out, ck).awaitTermination()
+    return stream_aggregates.read_latest_snapshot(spark, out)
+
+
+def stream_orders_per_hour_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "orders-per-hour-watermarked")
+    stream_aggregates.start_orders_per_hour_watermarked(
+        read_stream_export(spark, source_dir, "order_headers"), out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_dedup_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "dedup-order-rows")
+    stream_aggregates.start_dedup_order_rows(
+        read_stream_export(spark, source_dir, "order_headers"), out, ck).awaitTermination()
+    return spark.read.parquet(out)
+
+
+def stream_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "revenue-by-category")
+    stream_aggregates.start_revenue_by_category(
+        read_stream_export(spark, source_dir, "order_lines"), _orders(spark, source_dir),
+        out, ck).awaitTermination()
+    return stream_aggregates.read_latest_snapshot(spark, out)
+
+
+def stream_apply_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
+    table, ck = _stream_paths(spark, "apply-order-updates")
+    stream_updates.initialise_orders_table(_orders(spark, source_dir), table)
+    stream_updates.start_apply_order_updates(
+        read_stream_export(spark, source_dir, "order_updates"), table, ck).awaitTermination()
+    return stream_updates.read_orders_table(spark, table)
+
+
+def stream_ingest_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
+    out, ck = _stream_paths(spark, "ingest-landing-files")
+    stream_landing.start_landing_ingest(
+        read_stream_export(spark, source_dir, "landing_files"), out, ck).awaitTermination()
+    return stream_landing.read_loaded_items(spark, out)
