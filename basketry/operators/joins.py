@@ -1,24 +1,20 @@
 """Joins of order lines to orders and of customers to orders.
 
-Two shapes are offered:
-
-* **pairs** - one row per (line row, order row) or (customer row, order
-  row) match, exactly as an inner equi-join produces them. Used where the
-  output is the pairs themselves.
-* **weighted** - the order side is first reduced to one row per key with
-  the number of matching rows (``copies``). Sums over pairs then equal
-  ``value * copies`` summed over the other side. This keeps the join
-  many-to-one, so repeated order rows cannot blow up the join output, and
-  the reduction is a map-side partial aggregate: a customer holding a third
-  of all orders shrinks to one row per task before any shuffle, so no task
-  receives the hot key's rows. The aggregate's hash partitioning on the key
-  is reused by the sort-merge join that follows (no second exchange on that
-  side).
-
-Join strategy is left to Catalyst and adaptive execution: a side whose
-measured size is below ``spark.sql.autoBroadcastJoinThreshold`` is
-broadcast, anything larger is shuffled. Nothing forces a broadcast, since
-orders and customers both grow with the data.
+Line-level jobs pair each order line with every active order row of its
+order id (``active_line_pairs``): a plain inner equi-join, which is what
+the reports' sums are defined over. Order ids are not hot keys, so the
+join is left to Catalyst and adaptive execution: a side whose measured
+size is under ``spark.sql.autoBroadcastJoinThreshold`` is broadcast,
+anything larger is joined by sort-merge on the order id, and adaptive
+execution splits a skewed partition if one appears. Nothing forces a
+broadcast, since orders grow with the data.
+
+Customer-level jobs are different: one guest-checkout account may hold a
+third of all orders, so a join on customer id would send that third to
+one task. ``active_spend_per_customer`` therefore reduces the order side
+to one row per customer *before* the join. The reduction is a grouped
+aggregate that Spark combines map-side, so the hot customer shrinks to one
+row per task before anything is shuffled on its key.
 """
 
 from __future__ import annotations
@@ -29,44 +25,19 @@ from pyspark.sql import functions as F
 from basketry.operators.cleaning import active_orders
 
 
-def order_line_pairs(items: DataFrame, orders: DataFrame,
-                     order_columns: tuple[str, ...] = ("customer__id", "created_at")) -> DataFrame:
+def active_line_pairs(items: DataFrame, orders: DataFrame,
+                      carry: tuple = ()) -> DataFrame:
     """Each line joined to every active order row with ``order_id = id``.
 
-    Keeps every line column, adds the requested order columns with an
-    ``order_`` prefix. Null keys never match.
+    Keeps every line column and adds ``carry``: order columns or column
+    expressions over the order row (their names must not clash with line
+    columns). Null keys never match; a repeated order row pairs with its
+    lines again.
     """
-    o = active_orders(orders).select(
-        F.col("id").alias("_order_key"),
-        *[F.col(c).alias(f"order_{c}") for c in order_columns])
+    o = active_orders(orders).select(F.col("id").alias("_order_key"), *carry)
     return items.join(o, items["order_id"] == o["_order_key"], "inner").drop("_order_key")
 
 
-def active_order_copies(orders: DataFrame, extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Active order rows counted per id (and optional extra grouping columns).
-
-    Output: ``_order_key``, the extra keys, ``copies`` (rows with that id).
-    Rows with a null id are dropped: they can never match a line.
-    """
-    o = active_orders(orders).filter(F.col("id").isNotNull())
-    return (o.groupBy(F.col("id").alias("_order_key"), *extra_keys)
-             .agg(F.count(F.lit(1)).alias("copies")))
-
-
-def weighted_order_lines(items: DataFrame, orders: DataFrame,
-                         extra_keys: tuple[str, ...] = ()) -> DataFrame:
-    """Lines that match at least one active order row, with ``copies``.
-
-    Summing ``x * copies`` over the result equals summing ``x`` over
-    :func:`order_line_pairs`. ``extra_keys`` are order columns to carry
-    (for example a calendar bucket); rows of one id that differ in them
-    stay separate, so sums stay exact.
-    """
-    counts = active_order_copies(orders, extra_keys)
-    return items.join(counts, items["order_id"] == counts["_order_key"], "inner") \
-                .drop("_order_key")
-
-
 def customer_order_pairs(customers: DataFrame, orders: DataFrame) -> DataFrame:
     """Each customer row joined to every active order row of that customer."""
     o = active_orders(orders).select(

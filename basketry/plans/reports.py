@@ -10,9 +10,10 @@ multiply exactly as an inner join would, NULL keys never join but do form
 groups, and sums skip NULLs (an all-NULL sum stays NULL).
 
 Plans (checked with ``explain``): the cancellation filter and the join-key
-``IsNotNull`` filters reach the Parquet scans; the order side is reduced to
-one row per order id before the join (see ``operators.joins``); grouping
-uses a partial and a final hash aggregate; the top-50 reports become a
+``IsNotNull`` filters reach the Parquet scans and only the used columns are
+read; line reports join lines to active order rows on the order id, and
+the customer report reduces both sides per customer before joining (see
+``operators.joins``); grouping uses a partial and a final hash aggregate; the top-50 reports become a
 ``TakeOrderedAndProject`` that keeps at most 50 rows per task; the SKU
 report is a range-partitioned sort and is never collected.
 
@@ -29,8 +30,8 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import line_revenue
 from basketry.operators.cleaning import active_orders, cleaned_customers, cleaned_items, \
     cleaned_orders
-from basketry.operators.joins import active_spend_per_customer, customer_order_pairs, \
-    order_line_pairs, weighted_order_lines
+from basketry.operators.joins import active_line_pairs, active_spend_per_customer, \
+    customer_order_pairs
 from basketry.operators.ranking import top_k
 
 TOP_K = 50
@@ -55,10 +56,9 @@ def category_order() -> tuple:
 
 def order_line_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Every (line, active order row) pair with the revenue the reports sum."""
-    pairs = order_line_pairs(items, orders, order_columns=("customer__id",))
+    pairs = active_line_pairs(items, orders, carry=(F.col("customer__id").alias("customer_id"),))
     return pairs.select(
-        F.col("id").alias("line_id"), "order_id",
-        F.col("order_customer__id").alias("customer_id"),
+        F.col("id").alias("line_id"), "order_id", "customer_id",
         "name", "sku", "price", "quantity",
         line_revenue().alias("revenue"))
 
@@ -73,11 +73,10 @@ def customer_orders(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def item_sales(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue and units of every (name, SKU) group on active orders, no limit."""
-    lines = weighted_order_lines(items, orders)
-    units = F.col("quantity") * F.col("copies")
+    lines = active_line_pairs(items, orders)
     return (lines.groupBy(F.col("name").alias("item_name"), F.col("sku").alias("SKU"))
-                 .agg(F.sum(line_revenue("price", units)).alias("total_revenue"),
-                      F.sum(units).alias("total_quantity_sold")))
+                 .agg(F.sum(line_revenue()).alias("total_revenue"),
+                      F.sum("quantity").alias("total_quantity_sold")))
 
 
 def customer_purchases(customers: DataFrame, orders: DataFrame) -> DataFrame:
@@ -101,10 +100,9 @@ def customer_purchases(customers: DataFrame, orders: DataFrame) -> DataFrame:
 
 def sku_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue per SKU on active orders, unordered."""
-    lines = weighted_order_lines(items, orders)
-    units = F.col("quantity") * F.col("copies")
+    lines = active_line_pairs(items, orders)
     return (lines.groupBy(F.col("sku").alias("SKU"))
-                 .agg(F.sum(line_revenue("price", units)).alias("total_revenue")))
+                 .agg(F.sum(line_revenue()).alias("total_revenue")))
 
 
 def top_selling_items(items: DataFrame, orders: DataFrame, k: int = TOP_K) -> DataFrame:
@@ -149,12 +147,10 @@ def active_order_rows(orders: DataFrame) -> DataFrame:
 # The text mirrors the DataFrame plans above.
 TOP_SELLING_ITEMS_VIEW = """
 SELECT i.name AS item_name, i.sku AS SKU,
-       SUM(i.price * (i.quantity * o.copies)) AS total_revenue,
-       SUM(i.quantity * o.copies) AS total_quantity_sold
-FROM {items} i
-JOIN (SELECT id, COUNT(1) AS copies FROM {orders}
-      WHERE cancelled_at IS NULL AND id IS NOT NULL GROUP BY id) o
-  ON i.order_id = o.id
+       SUM(i.price * i.quantity) AS total_revenue,
+       SUM(i.quantity) AS total_quantity_sold
+FROM {items} i JOIN {orders} o ON i.order_id = o.id
+WHERE o.cancelled_at IS NULL
 GROUP BY i.name, i.sku
 ORDER BY total_revenue DESC NULLS LAST, item_name ASC NULLS LAST, SKU ASC NULLS LAST
 LIMIT 50
@@ -176,11 +172,9 @@ LIMIT 50
 """
 
 TOTAL_REVENUE_BY_CATEGORY_VIEW = """
-SELECT i.sku AS SKU, SUM(i.price * (i.quantity * o.copies)) AS total_revenue
-FROM {items} i
-JOIN (SELECT id, COUNT(1) AS copies FROM {orders}
-      WHERE cancelled_at IS NULL AND id IS NOT NULL GROUP BY id) o
-  ON i.order_id = o.id
+SELECT i.sku AS SKU, SUM(i.price * i.quantity) AS total_revenue
+FROM {items} i JOIN {orders} o ON i.order_id = o.id
+WHERE o.cancelled_at IS NULL
 GROUP BY i.sku
 ORDER BY total_revenue DESC NULLS LAST, SKU ASC NULLS LAST
 """

@@ -6,9 +6,10 @@ order rows themselves. Calendar buckets are UTC days and months of the
 order row's ``created_at``, computed from epoch microseconds so the session
 time zone never changes a bucket.
 
-Line-level jobs use ``weighted_order_lines``: the order side is reduced to
-one row per (order id, bucket) with its number of copies before the join,
-so the join is many-to-one and its output is at most the number of lines.
+Line-level jobs use ``active_line_pairs``, carrying the order row's
+calendar bucket into the join; customer-level jobs reduce both sides per
+customer before joining, because one guest account holds a large share of
+all orders.
 """
 
 from __future__ import annotations
@@ -18,20 +19,12 @@ from pyspark.sql import functions as F
 
 from basketry.functions.columns import line_revenue, utc_date, utc_month
 from basketry.operators.cleaning import active_orders, cancelled_orders
-from basketry.operators.joins import weighted_order_lines
+from basketry.operators.joins import active_line_pairs
 from basketry.operators.ranking import rank_within
 
 
-def _with_bucket(orders: DataFrame, name: str, expr) -> DataFrame:
-    return orders.withColumn(name, expr)
-
-
-def _units():
-    return F.col("quantity") * F.col("copies")
-
-
 def _revenue():
-    return line_revenue("price", _units())
+    return line_revenue("price", "quantity")
 
 
 def daily_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
@@ -40,11 +33,10 @@ def daily_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
     A day appears when it has at least one active order row with an id;
     its revenue is null when no line pairs with those orders.
     """
-    dated = _with_bucket(orders, "day", utc_date("created_at"))
-    per_order_day = (active_orders(dated).filter(F.col("id").isNotNull())
-                     .groupBy("id", "day").agg(F.count(F.lit(1)).alias("copies")))
-    order_counts = per_order_day.groupBy("day").agg(F.count(F.lit(1)).alias("order_count"))
-    lines = items.join(per_order_day, items["order_id"] == per_order_day["id"], "inner")
+    day = utc_date("created_at").alias("day")
+    order_counts = (active_orders(orders).filter(F.col("id").isNotNull())
+                    .groupBy(day).agg(F.count_distinct("id").alias("order_count")))
+    lines = active_line_pairs(items, orders, carry=(day,))
     revenue = lines.groupBy("day").agg(F.sum(_revenue()).alias("revenue"))
     return (order_counts.join(revenue, "day", "left")
             .select("day", "order_count", "revenue"))
@@ -52,10 +44,9 @@ def daily_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
 
 def monthly_revenue_by_category(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue and units per (UTC month, SKU) on active orders."""
-    dated = _with_bucket(orders, "month", utc_month("created_at"))
-    lines = weighted_order_lines(items, dated, extra_keys=("month",))
+    lines = active_line_pairs(items, orders, carry=(utc_month("created_at").alias("month"),))
     return (lines.groupBy("month", F.col("sku").alias("SKU"))
-                 .agg(F.sum(_revenue()).alias("revenue"), F.sum(_units()).alias("units")))
+                 .agg(F.sum(_revenue()).alias("revenue"), F.sum("quantity").alias("units")))
 
 
 def top_categories_per_month(items: DataFrame, orders: DataFrame, k: int = 10) -> DataFrame:
@@ -77,8 +68,7 @@ def rolling_7day_revenue_by_category(items: DataFrame, orders: DataFrame) -> Dat
     SKU's partition holds at most one row per calendar day however many
     lines it sells.
     """
-    dated = _with_bucket(orders, "day", utc_date("created_at"))
-    lines = weighted_order_lines(items, dated, extra_keys=("day",))
+    lines = active_line_pairs(items, orders, carry=(utc_date("created_at").alias("day"),))
     daily = (lines.groupBy(F.col("sku").alias("SKU"), "day")
                   .agg(F.sum(_revenue()).alias("revenue")))
     day_no = F.unix_date("day")
@@ -88,36 +78,34 @@ def rolling_7day_revenue_by_category(items: DataFrame, orders: DataFrame) -> Dat
 
 def net_revenue_by_category(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Gross revenue, line discounts and net revenue per SKU on active orders."""
-    lines = weighted_order_lines(items, orders)
+    lines = active_line_pairs(items, orders)
     gross = line_revenue("price", "quantity")
     discount = F.coalesce(F.col("total_discount"), F.lit(0).cast("decimal(18,2)"))
-    net = F.when(gross.isNotNull(), (gross - discount) * F.col("copies"))
+    net = F.when(gross.isNotNull(), gross - discount)
     return (lines.groupBy(F.col("sku").alias("SKU"))
                  .agg(F.sum(_revenue()).alias("gross_revenue"),
-                      F.coalesce(F.sum(F.col("total_discount") * F.col("copies")),
-                                 F.lit(0)).cast("decimal(28,2)").alias("total_discount"),
+                      F.coalesce(F.sum("total_discount"), F.lit(0)).cast("decimal(28,2)")
+                      .alias("total_discount"),
                       F.sum(net).cast("decimal(38,2)").alias("net_revenue")))
 
 
 def cancelled_revenue_by_category(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Revenue, units and distinct orders per SKU lost to cancelled orders."""
-    cancelled = (cancelled_orders(orders).filter(F.col("id").isNotNull())
-                 .groupBy(F.col("id").alias("_order_key")).agg(F.count(F.lit(1)).alias("copies")))
+    cancelled = cancelled_orders(orders).select(F.col("id").alias("_order_key"))
     lines = items.join(cancelled, items["order_id"] == cancelled["_order_key"], "inner")
     return (lines.groupBy(F.col("sku").alias("SKU"))
                  .agg(F.count_distinct("order_id").alias("orders"),
-                      F.sum(_units()).alias("lost_units"),
+                      F.sum("quantity").alias("lost_units"),
                       F.sum(_revenue()).alias("lost_revenue")))
 
 
 def gift_card_sales_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Gift-card units and revenue per month and their share of all revenue."""
-    dated = _with_bucket(orders, "month", utc_month("created_at"))
-    lines = weighted_order_lines(items, dated, extra_keys=("month",))
+    lines = active_line_pairs(items, orders, carry=(utc_month("created_at").alias("month"),))
     is_gift = F.col("gift_card") == F.lit(True)
     zero = F.lit(0).cast("decimal(38,2)")
     agg = (lines.groupBy("month")
-                .agg(F.coalesce(F.sum(F.when(is_gift, _units())), F.lit(0)).cast("bigint")
+                .agg(F.coalesce(F.sum(F.when(is_gift, F.col("quantity"))), F.lit(0)).cast("bigint")
                      .alias("gift_units"),
                      F.coalesce(F.sum(F.when(is_gift, _revenue())), zero).alias("gift_revenue"),
                      F.coalesce(F.sum(_revenue()), zero).alias("total_revenue")))
@@ -130,10 +118,10 @@ def gift_card_sales_by_month(items: DataFrame, orders: DataFrame) -> DataFrame:
 def refund_lines_by_category(items: DataFrame, orders: DataFrame) -> DataFrame:
     """Refund lines (negative quantity) per SKU on active orders."""
     refunds = items.filter(F.col("quantity") < 0)
-    lines = weighted_order_lines(refunds, orders)
+    lines = active_line_pairs(refunds, orders)
     return (lines.groupBy(F.col("sku").alias("SKU"))
-                 .agg(F.sum("copies").alias("refund_lines"),
-                      (-F.sum(_units())).alias("refunded_units"),
+                 .agg(F.count(F.lit(1)).alias("refund_lines"),
+                      (-F.sum("quantity")).alias("refunded_units"),
                       (-F.sum(_revenue())).alias("refunded_amount")))
 
 

@@ -58,19 +58,19 @@ def read_export(spark: SparkSession, source_dir: str, table: str,
                 with_row_position: bool = False) -> DataFrame:
     """Read one export with its columns bound by name.
 
+    Known exports are read with their declared schema: Parquet columns are
+    matched to it by name (case-insensitively) and planning needs no footer
+    scan. Other tables are read as stored, with lower-cased column names.
+
     ``with_row_position`` adds ``_source_file`` and ``_source_row``, the file
     name and 0-based row index of each physical row, taken from Parquet's
     hidden metadata column. They give every row a stable identity that does
     not depend on how the scan is split into tasks.
     """
-    raw = spark.read.parquet(export_path(source_dir, table))
+    path = export_path(source_dir, table)
+    declared = EXPORT_SCHEMAS.get(table)
+    raw = spark.read.schema(declared).parquet(path) if declared else spark.read.parquet(path)
     df = lower_case_columns(raw)
-    wanted = EXPORT_COLUMNS.get(table)
-    if wanted:
-        missing = [c for c in wanted if c not in df.columns]
-        if missing:
-            raise ValueError(f"export {table!r} lacks required columns {missing}")
-        df = df.select(*wanted)
     if with_row_position:
         df = df.withColumn("_source_file", raw["_metadata.file_name"]) \
                .withColumn("_source_row", raw["_metadata.row_index"])

@@ -28,7 +28,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from basketry.functions.columns import line_revenue, utc_hour_start
 from basketry.operators.cleaning import active_orders
-from basketry.operators.joins import active_order_copies
+from basketry.operators.joins import active_line_pairs
 
 
 def hourly_orders(orders: DataFrame) -> DataFrame:
@@ -103,15 +103,13 @@ def start_revenue_by_category(lines_stream: DataFrame, orders: DataFrame, output
                               trigger: dict | None = None) -> StreamingQuery:
     """Revenue per SKU kept current as order lines arrive.
 
-    The static side is reduced to one row per active order id with its
-    number of copies, so every streamed line joins at most once and the
-    aggregation state is one row per SKU.
+    Each streamed line is joined to the active rows of the static orders
+    table (a stream-static join needs no join state); the aggregation state
+    is one row per SKU.
     """
-    copies = active_order_copies(orders)
-    joined = lines_stream.join(copies, lines_stream["order_id"] == copies["_order_key"], "inner")
-    units = F.col("quantity") * F.col("copies")
+    joined = active_line_pairs(lines_stream, orders)
     revenue = (joined.groupBy(F.col("sku").alias("SKU"))
-                     .agg(F.sum(line_revenue("price", units)).alias("total_revenue")))
+                     .agg(F.sum(line_revenue("price", "quantity")).alias("total_revenue")))
     return _start(revenue, "complete", checkpoint_path, trigger or {"availableNow": True},
                   output_path, "revenue_by_category")
 
