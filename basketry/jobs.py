@@ -422,3 +422,7 @@ def stream_ingest_landing_files(spark: SparkSession, source_dir: str) -> DataFra
     stream_landing.start_landing_ingest(
         read_stream_export(spark, source_dir, "landing_files"), out, ck).awaitTermination()
     return stream_landing.read_loaded_items(spark, out)
+
+
+def sku_name_variants(spark: SparkSession, source_dir: str) -> DataFrame:
+    return quality.sku_name_variants(_items(spark, source_dir))

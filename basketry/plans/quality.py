@@ -85,6 +85,24 @@ def orphan_rows(items: DataFrame, orders: DataFrame, customers: DataFrame) -> Da
     return lines.unionByName(headers)
 
 
+def sku_name_variants(items: DataFrame) -> DataFrame:
+    """SKUs sold under several item names, and whether they differ only in case or spacing.
+
+    Names are compared exactly (``spellings``) and after trimming white
+    space and lower-casing (``products``). A SKU whose spellings collapse
+    to one product is split into several rows by the item report, which
+    groups by name and SKU as stored.
+    """
+    named = items.filter(F.col("sku").isNotNull() & F.col("name").isNotNull()).select(
+        "sku", "name", F.lower(F.regexp_replace("name", r"^\s+|\s+$", "")).alias("_norm"))
+    per_sku = (named.groupBy("sku")
+                    .agg(F.count_distinct("name").alias("spellings"),
+                         F.count_distinct("_norm").alias("products")))
+    return (per_sku.filter(F.col("spellings") >= 2)
+                   .select(F.col("sku").alias("SKU"), "spellings", "products",
+                           (F.col("products") == 1).alias("case_or_space_only")))
+
+
 DATA_QUALITY_PROFILE_SQL = """
 SELECT 'customers' AS table_name, 'id' AS column_name, COUNT(*) AS total_rows,
        COUNT(*) FILTER (WHERE id IS NULL) AS null_rows, CAST(0 AS BIGINT) AS blank_text_rows,
@@ -143,3 +161,13 @@ FROM order_headers o
 WHERE o.customer__id IS NOT NULL
   AND NOT EXISTS (SELECT 1 FROM shoppers c WHERE c.id = o.customer__id)
 """
+
+SKU_NAME_VARIANTS_SQL = """
+SELECT sku AS SKU, CAST(COUNT(DISTINCT name) AS BIGINT) AS spellings,
+       CAST(COUNT(DISTINCT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g'))) AS BIGINT)
+         AS products,
+       COUNT(DISTINCT lower(regexp_replace(name, '^\\s+|\\s+$', '', 'g'))) = 1
+         AS case_or_space_only
+FROM order_lines WHERE sku IS NOT NULL AND name IS NOT NULL
+GROUP BY sku HAVING COUNT(DISTINCT name) >= 2
+"""
