@@ -23,6 +23,7 @@ Spark job each.
 from __future__ import annotations
 
 import logging
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
@@ -32,7 +33,9 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 
 from basketry.operators.cleaning import cleaned_customers, cleaned_items, cleaned_orders
 from basketry.plans import reports
-from basketry.sources.catalog import Published, qualified, replace_table, replace_view
+from basketry.sources.csv import read_csv_export
+from basketry.sources.catalog import Published, ensure_database, qualified, replace_table, \
+    replace_view
 
 log = logging.getLogger(__name__)
 
@@ -167,9 +170,13 @@ def refresh_all(spark: SparkSession, customers: DataFrame, orders: DataFrame, it
     def t(name: str) -> str:
         return qualified(database, name)
 
-    snapshots: dict[str, Published] = {}
-    for name, df in (("customers", customers), ("orders", orders), ("items", items)):
-        snapshots[name] = replace_table(df, database, name)
+    ensure_database(spark, database)
+    loads = (("customers", customers), ("orders", orders), ("items", items))
+    # The three loads are independent Spark jobs; submitting them together
+    # lets the scheduler fill the cluster while the smaller ones finish.
+    with ThreadPoolExecutor(max_workers=len(loads)) as pool:
+        futures = {name: pool.submit(replace_table, df, database, name) for name, df in loads}
+        snapshots: dict[str, Published] = {name: f.result() for name, f in futures.items()}
 
     snapshots["cleaned_customers"] = replace_table(
         cleaned_customers(spark.table(t("customers"))), database, "cleaned_customers")
@@ -244,3 +251,17 @@ def _count_sql(source: str) -> str:
 REFRESH_ALL_SQL = _count_sql("raw")
 REFRESH_ALL_CLEANED_SQL = _count_sql("cleaned")
 DATASET_ROW_COUNTS_SQL = f"SELECT dataset, row_count FROM ({REFRESH_ALL_SQL})"
+
+
+def refresh_from_csv(spark: SparkSession, customers_path: str, orders_path: str,
+                     items_path: str, database: str = "shop", source: str = "raw",
+                     preview_rows: int = PREVIEW_ROWS) -> RefreshResult:
+    """``refresh_all`` fed by CSV exports (file, folder or glob per entity).
+
+    Each file is read with its header binding columns by name to the
+    declared export types, so extra columns pass through to the tables.
+    """
+    return refresh_all(spark, read_csv_export(spark, customers_path, "shoppers"),
+                       read_csv_export(spark, orders_path, "order_headers"),
+                       read_csv_export(spark, items_path, "order_lines"),
+                       database=database, source=source, preview_rows=preview_rows)

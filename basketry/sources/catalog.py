@@ -58,6 +58,12 @@ def _delete_own_folder(spark: SparkSession, location: str) -> None:
         fs.delete(path, True)
 
 
+def _same_columns(a, b) -> bool:
+    """Same column names and types, in order; nullability is ignored."""
+    return [(f.name.lower(), f.dataType) for f in a.fields] == \
+           [(f.name.lower(), f.dataType) for f in b.fields]
+
+
 def _new_version_location(root: str, name: str) -> str:
     stamp = dt.datetime.now(dt.timezone.utc).strftime("%Y%m%dT%H%M%S")
     return f"{root}/_snapshots/{name}/v{stamp}-{uuid.uuid4().hex[:12]}"
@@ -83,8 +89,7 @@ def replace_table(df: DataFrame, database: str, name: str) -> Published:
         spark.sql(f"DROP VIEW {target}")
         existing = None
     if existing:
-        current = spark.table(target).schema
-        if current == spark.read.parquet(location).schema:
+        if _same_columns(spark.table(target).schema, df.schema):
             spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
         else:
             spark.sql(f"DROP TABLE IF EXISTS {target}")
