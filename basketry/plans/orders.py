@@ -29,6 +29,17 @@ def reports_after_order_updates(items: DataFrame, orders: DataFrame,
     return total_revenue_by_category(items, apply_order_updates(orders, updates))
 
 
+def distinct_lines_by_order(items: DataFrame) -> DataFrame:
+    """Order lines with a non-null order id, exact repeated rows once.
+
+    The lines are hash-partitioned by order id once; the de-duplication
+    (grouping on every column) and the per-order aggregates that follow are
+    both satisfied by that partitioning, so the largest table is shuffled
+    a single time.
+    """
+    return items.filter(F.col("order_id").isNotNull()).repartition("order_id").dropDuplicates()
+
+
 def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame:
     """Orders whose charged total differs from the net sum of their lines.
 
@@ -41,7 +52,7 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
                                    [F.col("updated_at"), F.col("total_price_usd")],
                                    ["id", "total_price_usd"])
     net = line_revenue() - F.coalesce(F.col("total_discount"), F.lit(0).cast("decimal(18,2)"))
-    lines = (items.filter(F.col("order_id").isNotNull()).dropDuplicates()
+    lines = (distinct_lines_by_order(items)
                   .filter(F.col("price").isNotNull() & F.col("quantity").isNotNull())
                   .groupBy(F.col("order_id").alias("_order_key"))
                   .agg(F.sum(net).cast("decimal(38,2)").alias("lines_net")))
@@ -57,7 +68,7 @@ def order_total_reconciliation(orders: DataFrame, items: DataFrame) -> DataFrame
 def basket_size_distribution(orders: DataFrame, items: DataFrame) -> DataFrame:
     """How many current active orders have each number of distinct lines."""
     current = versions.latest_order_versions(orders).filter(F.col("cancelled_at").isNull())
-    per_order = (items.filter(F.col("order_id").isNotNull()).dropDuplicates()
+    per_order = (distinct_lines_by_order(items)
                       .groupBy(F.col("order_id").alias("_order_key"))
                       .agg(F.count(F.lit(1)).alias("lines"), F.sum("quantity").alias("units")))
     joined = current.select("id").join(per_order, F.col("id") == F.col("_order_key"), "left")

@@ -131,8 +131,11 @@ def revenue_by_channel(orders: DataFrame) -> DataFrame:
     Exact repeated rows count once in the spend, so the rows are first
     de-duplicated; the order counts are taken per (channel, order id) and
     then summed, which avoids two distinct aggregates over the raw rows.
+    The rows are hash-partitioned by order id once: both the
+    de-duplication and the (channel, order id) aggregate are satisfied by
+    that partitioning, so the raw rows are shuffled a single time.
     """
-    rows = orders.filter(F.col("id").isNotNull()).dropDuplicates()
+    rows = orders.filter(F.col("id").isNotNull()).repartition("id").dropDuplicates()
     per_order = (rows.groupBy("source_name", "id")
                      .agg(F.max(F.col("cancelled_at").isNotNull().cast("int")).alias("cancelled"),
                           F.sum(F.when(F.col("cancelled_at").isNull(), F.col("total_price_usd")))
