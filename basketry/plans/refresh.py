@@ -27,6 +27,7 @@ from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 from functools import reduce
 
+from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.types import LongType, StringType, StructField, StructType
@@ -139,21 +140,33 @@ def dataset_previews(customers: DataFrame, orders: DataFrame, items: DataFrame,
                   [_preview_frame(name, df, n) for name, df in frames.items()])
 
 
-def _count_views(spark: SparkSession, database: str, names: list[str]) -> dict[str, int]:
-    counts = [spark.table(qualified(database, name)).agg(F.count(F.lit(1)).alias("n"))
-                   .select(F.lit(name).alias("dataset"), "n") for name in names]
-    rows = reduce(DataFrame.unionByName, counts).collect()
-    return {r["dataset"]: int(r["n"]) for r in rows}
+def _measure(spark: SparkSession, database: str, dataset: Dataset,
+             snapshot: Published | None, preview_rows: int) -> tuple[int, list[str]]:
+    """Row count and preview of one published dataset.
 
-
-def _collect_previews(spark: SparkSession, database: str, n: int) -> dict[str, list[str]]:
-    frames = [_preview_frame(d.name, spark.table(qualified(database, d.name)), n)
-              for d in DATASETS]
-    rows = reduce(DataFrame.unionByName, frames).orderBy("dataset", "row_no").collect()
-    out: dict[str, list[str]] = {d.name: [] for d in DATASETS}
-    for r in rows:
-        out[r["dataset"]].append(r["row_json"])
-    return out
+    Tables take their count from the write and their preview from the
+    snapshot files. A report view is computed once, kept in memory and on
+    disk while its count and its first rows (in report order) are taken,
+    then released; cleaning views are a filtered scan for the count and a
+    limited scan for the preview.
+    """
+    if snapshot is not None:
+        stored = spark.read.parquet(snapshot.location)
+        rows = stored.limit(preview_rows).select(_json_rows(stored)).collect() \
+            if preview_rows else []
+        return snapshot.row_count, [r[0] for r in rows]
+    df = spark.table(qualified(database, dataset.name))
+    if report_order(dataset.name):
+        df = df.persist(StorageLevel.MEMORY_AND_DISK)
+        try:
+            count = df.count()
+            rows = df.limit(preview_rows).select(_json_rows(df)).collect() if preview_rows else []
+        finally:
+            df.unpersist()
+        return count, [r[0] for r in rows]
+    count = df.agg(F.count(F.lit(1))).first()[0]
+    rows = df.limit(preview_rows).select(_json_rows(df)).collect() if preview_rows else []
+    return count, [r[0] for r in rows]
 
 
 def refresh_all(spark: SparkSession, customers: DataFrame, orders: DataFrame, items: DataFrame,
@@ -195,10 +208,12 @@ def refresh_all(spark: SparkSession, customers: DataFrame, orders: DataFrame, it
     replace_view(spark, database, "total_revenue_by_category",
                  reports.TOTAL_REVENUE_BY_CATEGORY_VIEW.format(**inputs))
 
-    counts = {name: p.row_count for name, p in snapshots.items()}
-    counts.update(_count_views(spark, database,
-                               [d.name for d in DATASETS if d.kind == "view"]))
-    previews = _collect_previews(spark, database, preview_rows) if preview_rows else {}
+    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+        measured = {d.name: pool.submit(_measure, spark, database, d, snapshots.get(d.name),
+                                        preview_rows) for d in DATASETS}
+        results = {name: f.result() for name, f in measured.items()}
+    counts = {name: r[0] for name, r in results.items()}
+    previews = {name: r[1] for name, r in results.items()} if preview_rows else {}
     for d in DATASETS:
         log.info("%s (%s %s): %d rows", d.name, d.stage, d.kind, counts[d.name])
     summary = spark.createDataFrame(
