@@ -6,11 +6,17 @@ smallest left node id across one hop and back:
 
     value_label(v) = min(label(n) for every node n holding v)
     label(n)       = min(label(n), min(value_label(v) for every v of n))
+    label(n)       = min(label(n), label(label(n)))        (pointer jumping)
 
 until no label changes, so every node ends with the smallest node id of its
-component. Every step is a grouped ``min`` (combined map-side, so an
-address shared by very many ids is reduced inside each task first) and an
-equi-join on one key (a hot key there is split by adaptive skew handling).
+component. A label is always a node of the same component, so the jump is
+safe, and it roughly halves the remaining distance to the component's
+smallest id each round: a chain of addresses of length d needs about
+log2(d) rounds instead of d.
+
+Every step is a grouped ``min`` (combined map-side, so an address shared
+by very many ids is reduced inside each task first) or an equi-join on one
+key (a hot key there is split by adaptive skew handling).
 The label table is checkpointed every round into the session's shared
 checkpoint folder, which keeps the plan from growing with the number of
 rounds and lets a lost executor recompute only the current round.
@@ -43,11 +49,17 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                              .groupBy("v").agg(F.min("label").alias("vlabel")))
         offered = (links.join(value_labels, "v")
                         .groupBy("n").agg(F.min("vlabel").alias("offer")))
-        updated = (labels.join(offered, "n", "left")
-                         .select("n",
+        stepped = (labels.join(offered, "n", "left")
+                         .select("n", F.col("label").alias("_old"),
                                  F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label")))
-                                 .alias("label"),
-                                 (F.col("offer") < F.col("label")).alias("_changed")))
+                                 .alias("label")))
+        stepped = stepped.checkpoint(eager=True)
+        targets = stepped.select(F.col("n").alias("_target"), F.col("label").alias("_jump"))
+        jumped = stepped.join(targets, stepped["label"] == targets["_target"], "left")
+        updated = jumped.select(
+            "n", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
+            (F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label")))
+             < F.col("_old")).alias("_changed"))
         updated = updated.checkpoint(eager=True)
         changed = updated.filter(F.col("_changed")).limit(1).count()
         labels = updated.select("n", "label")

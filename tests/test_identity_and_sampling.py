@@ -12,7 +12,6 @@ import pytest
 from basketry import jobs
 from basketry.plans import customers as customer_plans
 from basketry.plans import orders as order_plans
-from basketry.sources.exports import read_export
 from tests.oracle import duck
 
 SCALES = ["mid", "odd"]
@@ -75,6 +74,20 @@ def test_identity_resolution_chains_transitively(spark):
     assert got == {1: (1, 4), 2: (1, 4), 3: (1, 4), 4: (1, 4), 5: (5, 1), 6: (6, 1)}
 
 
+def test_identity_resolution_long_chain(spark):
+    # Made-up customers: id k shares one address with id k+1, for 40 ids in a row,
+    # listed from the largest id down so labels must travel the whole chain.
+    rows = []
+    for k in range(40, 0, -1):
+        rows.append((k, f"link{k}@x.test"))
+        rows.append((k + 1, f"LINK{k}@x.test "))
+    rows.append((100, "alone@x.test"))
+    df = spark.createDataFrame(rows, "id BIGINT, email STRING")
+    got = {r["customer_id"]: (r["person_id"], r["component_size"])
+           for r in customer_plans.customer_identity_resolution(df).collect()}
+    assert got == {**{k: (1, 41) for k in range(1, 42)}, 100: (100, 1)}
+
+
 @pytest.mark.parametrize("scale", SCALES)
 def test_most_purchased_persons_matches_sql(spark, mid_dir, odd_dir, scale):
     src = _source(scale, mid_dir, odd_dir)

@@ -10,7 +10,6 @@ import pytest
 
 from basketry.operators.versions import ORDER_COLUMNS
 from basketry.plans import orders as order_plans
-from basketry.plans import reports
 from basketry.sources import landing
 from basketry.sources.exports import read_export, read_stream_export
 from basketry.streaming import aggregates, updates
