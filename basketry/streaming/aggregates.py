@@ -117,7 +117,7 @@ def start_revenue_by_category(lines_stream: DataFrame, orders: DataFrame, output
 # DuckDB SQL over the exports stating the final results of the streams
 # that must equal a batch computation.
 STREAM_ORDERS_PER_HOUR_SQL = """
-SELECT date_trunc('hour', created_at) AS window_start, CAST(COUNT(*) AS BIGINT) AS orders,
+SELECT date_trunc('hour', created_at AT TIME ZONE 'UTC') AT TIME ZONE 'UTC' AS window_start, CAST(COUNT(*) AS BIGINT) AS orders,
        CAST(SUM(total_price_usd) AS DECIMAL(28,2)) AS amount
 FROM order_headers WHERE cancelled_at IS NULL
 GROUP BY 1
