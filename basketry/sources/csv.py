@@ -9,6 +9,8 @@ header's order, and ``enforceSchema=False`` makes Spark check the header
 against it. Quotes are doubled inside quoted fields, and a malformed row
 fails the load (``FAILFAST``) instead of being padded or cut. An empty
 unquoted field is null and a quoted empty field is the empty string.
+Whole-number columns accept a trailing '.0' ('12.0' is 12); any other
+text in them fails the load.
 
 Only the header line is read on the driver; the rows are parsed by the
 executors in parallel. ``multi_line=True`` allows quoted line breaks but
@@ -18,9 +20,10 @@ stops Spark from splitting one file across tasks, so it is opt-in.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql.types import ArrayType, StringType, StructField, StructType
+from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StringType, StructField, StructType
 
-from basketry.functions.csv_fields import BYTE_ORDER_MARK
+from basketry.functions.csv_fields import BYTE_ORDER_MARK, to_bigint
 from basketry.sources.exports import EXPORT_SCHEMAS, lower_case_columns
 
 CANDIDATE_DELIMITERS = (",", ";", "\t", "|")
@@ -62,10 +65,24 @@ def read_csv_export(spark: SparkSession, path: str, table: str, sep: str | None
     delimiter = sep or choose_delimiter(header)
     declared = _declared_types(table)
     names = header_fields(header, delimiter)
-    schema = StructType([StructField(n, declared.get(n.lower(), StringType()), True)
+    # Whole-number columns are read as text and converted below, so that a
+    # value written as '12.0' still means 12.
+    whole = {n for n in names if isinstance(declared.get(n.lower()), LongType)}
+    schema = StructType([StructField(n, StringType() if n in whole
+                                     else declared.get(n.lower(), StringType()), True)
                          for n in names])
     df = spark.read.csv(path, schema=schema, header=True, sep=delimiter, quote='"', escape='"',
                         mode="FAILFAST", enforceSchema=False, multiLine=multi_line,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
                         nullValue=UNQUOTED_EMPTY, emptyValue="")
-    return lower_case_columns(df)
+    converted = []
+    for n in names:
+        if n in whole:
+            text = F.col(f"`{n}`")
+            value = to_bigint(text)
+            bad = F.raise_error(F.concat(F.lit(f"not a whole number in column {n}: "), text))
+            converted.append(F.when(text.isNotNull() & value.isNull(), bad)
+                             .otherwise(value).cast("bigint").alias(n))
+        else:
+            converted.append(F.col(f"`{n}`"))
+    return lower_case_columns(df.select(*converted))

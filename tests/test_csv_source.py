@@ -50,3 +50,32 @@ def test_ragged_row_fails_the_load(spark, tmp_path):
     path.write_text("id,email\n1,a@x.test\n2,b@x.test,extra\n")
     with pytest.raises(Exception):
         read_csv_export(spark, str(path), "shoppers").collect()
+
+
+def test_float_formatted_keys_and_header_only(spark, tmp_path):
+    # Made-up exports: a key written as 12.0, and a file with only its header.
+    orders = tmp_path / "orders.csv"
+    orders.write_text("ID,CUSTOMER__ID,TOTAL_PRICE_USD,CANCELLED_AT\n7,12.0,5.00,\n")
+    row = read_csv_export(spark, str(orders), "order_headers").first()
+    assert (row["id"], row["customer__id"], row["cancelled_at"]) == (7, 12, None)
+    empty = tmp_path / "empty.csv"
+    empty.write_text("ID,ORDER_ID,NAME,SKU,PRICE,QUANTITY,GIFT_CARD\n")
+    df = read_csv_export(spark, str(empty), "order_lines")
+    assert df.count() == 0 and dict(df.dtypes)["quantity"] == "bigint"
+
+
+def test_non_numeric_key_fails_the_load(spark, tmp_path):
+    # Made-up broken export: a customer id that is not a number.
+    path = tmp_path / "customers.csv"
+    path.write_text("ID,EMAIL\nabc,a@x.test\n")
+    with pytest.raises(Exception):
+        read_csv_export(spark, str(path), "shoppers").collect()
+
+
+def test_quoted_line_break_with_multi_line(spark, tmp_path):
+    # Made-up export: one item name spans two physical lines inside quotes.
+    path = tmp_path / "items.csv"
+    path.write_text('ID,ORDER_ID,NAME,SKU,PRICE,QUANTITY,GIFT_CARD\n'
+                    '1,10,"Mug\nlarge",KIT-1,2.50,2,false\n')
+    rows = read_csv_export(spark, str(path), "order_lines", multi_line=True).collect()
+    assert len(rows) == 1 and rows[0]["name"] == "Mug\nlarge"
