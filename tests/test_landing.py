@@ -19,7 +19,7 @@ POINT_OR_COMMA = re.compile(r"^[+-]?([0-9]+([.,][0-9]*)?|[.,][0-9]+)$")
 
 
 def split(line: str, delim: str) -> list[str]:
-    """Reference field splitter written as a character loop."""
+    """Field splitter written as a character loop, for comparison."""
     fields, i, n = [], 0, len(line)
     while True:
         if i < n and line[i] == '"':
@@ -59,7 +59,7 @@ def unquote(raw: str):
     return None if raw == "" else raw
 
 
-def reference(path: str):
+def parse_by_hand(path: str):
     rows = pq.read_table(path).to_pylist()
     first = {}
     for r in rows:
@@ -119,10 +119,10 @@ def reference(path: str):
 
 
 @pytest.mark.parametrize("scale", ["odd", "sf0.01"])
-def test_landing_matches_reference(spark, scale):
+def test_landing_matches_parse_by_hand(spark, scale):
     source = os.path.join(os.environ["TEST_DATA_DIR"], scale)
     lines = read_export(spark, source, "landing_files")
-    want_loaded, want_quarantined = reference(os.path.join(source, "landing_files.parquet"))
+    want_loaded, want_quarantined = parse_by_hand(os.path.join(source, "landing_files.parquet"))
     got_loaded = [tuple(r) for r in landing.parsed_items(lines).collect()]
     got_quarantined = [tuple(r) for r in landing.quarantined_lines(lines).collect()]
     assert Counter(got_quarantined) == Counter(want_quarantined)
