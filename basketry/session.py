@@ -49,7 +49,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
-        spark.sparkContext.setCheckpointDir(configured)
+        if not spark.sparkContext.getCheckpointDir():
+            spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
     current = spark.sparkContext.getCheckpointDir()
     if current:
@@ -66,9 +67,10 @@ def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None) or spark.sparkContext.getCheckpointDir()
     if not configured:
-        spark.conf.set(CHECKPOINT_CONF, default)
+        # The setting itself is fixed when the context starts; the context's
+        # checkpoint folder can still be set, and checkpoint_root reads it.
         spark.sparkContext.setCheckpointDir(default)
-        configured = default
+        configured = spark.sparkContext.getCheckpointDir() or default
     return configured.rstrip("/")
 
 
