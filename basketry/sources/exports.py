@@ -3,9 +3,10 @@
 Each export is a Parquet file ``<source_dir>/<table>.parquet`` (or a folder
 of them). Column names are matched case-insensitively: they are the
 lower-case forms of the export headers (``ID``, ``EMAIL``, ``CUSTOMER__ID``
-...), so the reader lower-cases every name and then selects the declared
-columns. Selecting by name keeps Parquet column pruning intact, and
-filters written later are pushed into the scan by Catalyst.
+...). Known exports are read with their declared schema, bound to the
+Parquet columns by name; columns come out lower-cased. Parquet column
+pruning stays intact, and filters written later are pushed into the scan
+by Catalyst.
 """
 
 from __future__ import annotations
@@ -25,8 +26,7 @@ EXPORT_COLUMNS: dict[str, list[str]] = {
                       "total_price_usd", "cancelled_at", "updated_at"],
 }
 
-# Spark DDL types of the exports; used for streaming reads, which need a
-# declared schema, and to type empty inputs.
+# Spark DDL types of the exports: the schema every read binds by name.
 EXPORT_SCHEMAS: dict[str, str] = {
     "shoppers": ("id BIGINT, email STRING, country STRING, accepts_marketing BOOLEAN, "
                  "tags ARRAY<STRING>, created_at TIMESTAMP"),
