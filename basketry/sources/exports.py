@@ -14,18 +14,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Declared layout of every export: the columns the jobs use, in export order.
-EXPORT_COLUMNS: dict[str, list[str]] = {
-    "shoppers": ["id", "email", "country", "accepts_marketing", "tags", "created_at"],
-    "order_headers": ["id", "customer__id", "total_price_usd", "cancelled_at",
-                      "created_at", "updated_at", "source_name", "note"],
-    "order_lines": ["id", "order_id", "name", "sku", "price", "quantity",
-                    "gift_card", "total_discount"],
-    "landing_files": ["file_name", "line_no", "line", "landed_at"],
-    "order_updates": ["change_seq", "id", "change_type", "customer__id",
-                      "total_price_usd", "cancelled_at", "updated_at"],
-}
-
 # Spark DDL types of the exports: the schema every read binds by name.
 EXPORT_SCHEMAS: dict[str, str] = {
     "shoppers": ("id BIGINT, email STRING, country STRING, accepts_marketing BOOLEAN, "
