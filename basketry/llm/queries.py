@@ -13,7 +13,9 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import byte_bpe, decontamination, language_id, secret_scan, simhash
+from basketry.llm import (byte_bpe, decontamination, embedding_dedup, language_id, secret_scan,
+                          simhash)
+from basketry.llm import personal_data as personal_data_field
 
 BENCHMARK_WINDOW_WORDS = 10
 SIMHASH_SHINGLE_WORDS = 3
@@ -95,3 +97,18 @@ def simhash_groups(spark: SparkSession, source_dir: str) -> DataFrame:
         read(spark, source_dir, "documents"), SIMHASH_SHINGLE_WORDS, SIMHASH_MAX_BITS)
     return groups.select("doc_id", F.lower(F.lpad(F.hex("fingerprint"), 16, "0")).alias("fingerprint"),
                          "component_id")
+
+
+def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
+    """E-mail and IP addresses, payment cards and phone numbers per document."""
+    documents = read(spark, source_dir, "documents")
+    field = personal_data_field.fit(documents)
+    return span_summary(documents.select(
+        "doc_id", personal_data_field.personal_data_spans(F.col("text"), field).alias("found")),
+        personal_data_field.KINDS)
+
+
+def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Links and near-duplicate group of each embedding, compared within its label."""
+    found = embedding_dedup.near_duplicate_vectors(read(spark, source_dir, "embeddings"), 0.98)
+    return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
