@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import (byte_bpe, decontamination, embedding_dedup, language_id, secret_scan,
-                          simhash)
+from basketry.llm import (byte_bpe, decontamination, embedding_dedup, language_id, license_scan,
+                          secret_scan, simhash)
 from basketry.llm import personal_data as personal_data_field
 
 BENCHMARK_WINDOW_WORDS = 10
@@ -112,3 +112,8 @@ def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
     """Links and near-duplicate group of each embedding, compared within its label."""
     found = embedding_dedup.near_duplicate_vectors(read(spark, source_dir, "embeddings"), 0.98)
     return found.withColumn("kept", F.col("vec_id") == F.col("component_id"))
+
+
+def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
+    """License notices found in each document."""
+    return license_scan.find_licenses(read(spark, source_dir, "documents"))
