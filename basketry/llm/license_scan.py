@@ -73,16 +73,25 @@ def find_licenses(documents: DataFrame, notices: dict[str, str] | None = None,
     hinted = documents.select(F.col(id_column).alias("id"), F.explode(F.filter(
         F.array(_shingles(F.col(text_column))), lambda found: F.arrays_overlap(found, telling)))
         .alias("shingles"))
-    places = F.flatten(F.array(*[F.transform(
-        F.sequence(F.lit(0), F.size("shingles"), F.lit(max(1, length // 4))),
-        lambda at, n=length: F.struct(F.lit(n).alias("length"), at.alias("start")))
-        for length in lengths]))
-    inside = F.filter(F.transform(places, lambda place: F.struct(
+    hits = F.filter(F.sequence(F.lit(0), F.size("shingles") - 1),
+                    lambda at: F.array_contains(telling, F.get("shingles", at)))
+
+    def around_hit(hit: Column, length: int) -> Column:
+        """Windows of one length that hold a telling shingle."""
+        stride = max(1, length // 4)
+        first = F.greatest(F.ceil((hit - length + 1) / stride), F.lit(0)).cast("int")
+        reaching = F.filter(F.sequence(first, F.floor(hit / stride).cast("int")),
+                            lambda n: n * stride + length > hit)
+        return F.transform(reaching, lambda n: F.struct(
+            F.lit(length).alias("length"), (n * stride).alias("start")))
+
+    places = F.array_distinct(F.flatten(F.transform(hits, lambda hit: F.flatten(F.array(*[
+        around_hit(hit, length) for length in lengths])))))
+    inside = F.transform(places, lambda place: F.struct(
         place["length"].alias("length"), place["start"].alias("start"),
         F.slice("shingles", place["start"] + 1, place["length"]).alias("inside"),
         F.slice("shingles", F.greatest(place["start"] - place["length"], F.lit(0)) + 1,
-                3 * place["length"]).alias("around"))),
-        lambda window: F.arrays_overlap(window["inside"], telling))
+                3 * place["length"]).alias("around")))
     windows = hinted.select("id", F.explode(inside).alias("window")).select("id", "window.*")
     banded = windows.select("id", "length", "start", "around", F.posexplode(F.array(*[
         _band_minimum(F.col("inside"), band) for band in range(BANDS)])).alias("band", "minimum"))

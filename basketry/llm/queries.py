@@ -62,11 +62,13 @@ def span_list(spans: Column) -> Column:
 
 def span_summary(documents: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
     """Per document: a count for each base kind, a digest of their spans, and all spans."""
-    of_kind = {kind: F.filter("found", lambda span, k=kind: span["kind"] == k) for kind in kinds}
-    base = F.filter("found", lambda span: span["kind"].isin(*kinds))
+    def spans_of(*wanted: str) -> Column:
+        return F.filter("found", lambda span: span["kind"].isin(*wanted))
+
     return documents.select(
-        "doc_id", *[F.size(spans).cast("long").alias(f"n_{kind}") for kind, spans in of_kind.items()],
-        F.sha2(span_list(base), 256).alias("base_sha256"), span_list(F.col("found")).alias("spans"))
+        "doc_id", *[F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
+        F.sha2(span_list(spans_of(*kinds)), 256).alias("base_sha256"),
+        span_list(F.col("found")).alias("spans"))
 
 
 def secret_scans(spark: SparkSession, source_dir: str) -> DataFrame:
