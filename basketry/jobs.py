@@ -255,7 +255,8 @@ DATABASE = "shop"
 
 
 def _load(spark: SparkSession, source_dir: str, export: str, table: str) -> DataFrame:
-    published, _ = refresh.load_table(read_export(spark, source_dir, export), DATABASE, table)
+    rows = read_export(spark, source_dir, export, every_column=True)
+    published, _ = refresh.load_table(rows, DATABASE, table)
     return spark.read.parquet(published.location)
 
 

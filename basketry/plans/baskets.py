@@ -64,7 +64,7 @@ def frequent_itemsets(items: DataFrame, orders: DataFrame, min_share: float = 0.
     """Every SKU set in enough baskets, with its basket count and share."""
     fitted = fit_baskets(items, orders, min_share, min_baskets)
     total = max(fitted.baskets, 1)
-    return fitted.model.freqItemsets.select(
+    return fitted.model.freqItemsets.filter(F.col("freq") >= fitted.min_count).select(
         F.array_sort("items").alias("items"), F.col("freq").alias("support_count"),
         (F.col("freq").cast("double") / F.lit(float(total))).alias("support"))
 
@@ -79,4 +79,4 @@ def association_rules(items: DataFrame, orders: DataFrame, min_share: float = 0.
         F.array_sort("antecedent").alias("antecedent"),
         F.col("consequent")[0].alias("consequent"),
         F.round(F.col("support") * F.lit(total)).cast("bigint").alias("support_count"),
-        "confidence", "lift")
+        "confidence", "lift").filter(F.col("support_count") >= fitted.min_count)

@@ -92,8 +92,11 @@ def replace_table(df: DataFrame, database: str, name: str) -> Published:
         if _same_columns(spark.table(target).schema, df.schema):
             spark.sql(f"ALTER TABLE {target} SET LOCATION '{location}'")
         else:
-            spark.sql(f"DROP TABLE IF EXISTS {target}")
-            spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+            # The new entry must exist before the old one goes.
+            staged = qualified(database, f"{name}_{uuid.uuid4().hex[:12]}")
+            spark.sql(f"CREATE TABLE {staged} USING parquet LOCATION '{location}'")
+            spark.sql(f"DROP TABLE {target}")
+            spark.sql(f"ALTER TABLE {staged} RENAME TO {target}")
     else:
         spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
     spark.sql(f"REFRESH TABLE {target}")

@@ -28,6 +28,13 @@ from basketry.sources.exports import EXPORT_SCHEMAS, lower_case_columns
 
 CANDIDATE_DELIMITERS = (",", ";", "\t", "|")
 
+# Columns without which an export cannot feed the datasets.
+REQUIRED_COLUMNS = {
+    "shoppers": ("id", "email"),
+    "order_headers": ("id", "customer__id", "total_price_usd", "cancelled_at"),
+    "order_lines": ("id", "order_id", "name", "sku", "price", "quantity", "gift_card"),
+}
+
 # Marker the CSV parser substitutes for an empty unquoted field, so that
 # such a field reads as null while a quoted empty field ("") stays ''.
 UNQUOTED_EMPTY = "\u0000"
@@ -65,6 +72,9 @@ def read_csv_export(spark: SparkSession, path: str, table: str, sep: str | None
     delimiter = sep or choose_delimiter(header)
     declared = _declared_types(table)
     names = header_fields(header, delimiter)
+    missing = set(REQUIRED_COLUMNS.get(table, ())) - {name.lower() for name in names}
+    if missing:
+        raise ValueError(f"{path} lacks the columns {', '.join(sorted(missing))}")
     # Whole-number columns are read as text and converted below, so that a
     # value written as '12.0' still means 12.
     whole = {n for n in names if isinstance(declared.get(n.lower()), LongType)}

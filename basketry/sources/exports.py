@@ -13,6 +13,7 @@ from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # Spark DDL types of the exports: the schema every read binds by name.
 EXPORT_SCHEMAS: dict[str, str] = {
@@ -43,7 +44,7 @@ def lower_case_columns(df: DataFrame) -> DataFrame:
 
 
 def read_export(spark: SparkSession, source_dir: str, table: str,
-                with_row_position: bool = False) -> DataFrame:
+                with_row_position: bool = False, every_column: bool = False) -> DataFrame:
     """Read one export with its columns bound by name.
 
     Known exports are read with their declared schema: Parquet columns are
@@ -54,10 +55,21 @@ def read_export(spark: SparkSession, source_dir: str, table: str,
     name and 0-based row index of each physical row, taken from Parquet's
     hidden metadata column. They give every row a stable identity that does
     not depend on how the scan is split into tasks.
+
+    ``every_column`` also reads the stored columns that the schema does not
+    declare, with their own types, after the declared ones.
     """
     path = export_path(source_dir, table)
     declared = EXPORT_SCHEMAS.get(table)
-    raw = spark.read.schema(declared).parquet(path) if declared else spark.read.parquet(path)
+    if declared and every_column:
+        schema = StructType.fromDDL(declared)
+        known = {field.name for field in schema}
+        for field in spark.read.parquet(path).schema:
+            if field.name.lower() not in known:
+                schema.add(field)
+        raw = spark.read.schema(schema).parquet(path)
+    else:
+        raw = spark.read.schema(declared).parquet(path) if declared else spark.read.parquet(path)
     df = lower_case_columns(raw)
     if with_row_position:
         df = df.withColumn("_source_file", raw["_metadata.file_name"]) \

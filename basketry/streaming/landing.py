@@ -1,20 +1,10 @@
-"""Loading landing files continuously, each file exactly once.
+"""Loading landing files continuously, without losing or repeating a line.
 
-Landing lines arrive as a stream in ``landed_at`` order. Every micro-batch
-is handled by ``foreachBatch``:
-
-1. the file names already loaded are read from the ``files`` output,
-   ignoring anything written by this very batch id (a replayed batch
-   must decide exactly as it did the first time);
-2. of the remaining file names, the earliest copy present in the batch is
-   parsed with the rules of ``sources.landing`` (later copies, in this or
-   any later batch, are ignored);
-3. item rows, quarantined lines and the loaded file names are written
-   into ``batch=<id>`` partitions with dynamic partition overwrite, so a
-   replay overwrites rather than duplicates.
-
-The union of all ``items`` partitions is the loaded items table; it equals
-the batch parse of the whole landing table.
+A file's lines can arrive in any number of micro-batches, in any order, and
+its header may come last. Each batch therefore stores its raw lines in a
+``batch=<id>`` partition; a replayed batch overwrites its own partition.
+Readers parse all stored lines by the rules of ``sources.landing``, so the
+loaded items always equal the batch parse of everything that has arrived.
 """
 
 from __future__ import annotations
@@ -23,63 +13,40 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.sources.landing import ITEM_COLUMNS, classify_lines
-
-
-def _exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(p)
-
-
-def _write(df: DataFrame, path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("batch").parquet(path))
+from basketry.sources.exports import EXPORT_SCHEMAS
+from basketry.sources.landing import parsed_items, quarantined_lines
 
 
-def _load_batch(output_path: str):
-    def load(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        files_path = f"{output_path}/files"
-        lines = batch.select("file_name", "line_no", "line", "landed_at")
-        if _exists(spark, files_path):
-            done = (spark.read.parquet(files_path).filter(F.col("batch") < batch_id)
-                         .select("file_name").distinct())
-            lines = lines.join(done, "file_name", "left_anti")
-        lines = lines.checkpoint(eager=True)
-        classified = classify_lines(lines).withColumn("batch", F.lit(batch_id))
-        classified = classified.checkpoint(eager=True)
-        files = (lines.groupBy("file_name").agg(F.min("landed_at").alias("landed_at"))
-                      .withColumn("batch", F.lit(batch_id)))
-        _write(classified.filter(F.col("status") == "loaded").select(*ITEM_COLUMNS, "batch"),
-               f"{output_path}/items")
-        _write(classified.filter(F.col("status") == "quarantined")
-                         .select("file_name", "line_no", "line", "reason", "batch"),
-               f"{output_path}/quarantine")
-        _write(files, files_path)
-    return load
+def _store_batch(output_path: str):
+    def store(batch: DataFrame, batch_id: int) -> None:
+        (batch.select("file_name", "line_no", "line", "landed_at")
+              .withColumn("batch", F.lit(batch_id)).write.mode("overwrite")
+              .option("partitionOverwriteMode", "dynamic").partitionBy("batch").parquet(output_path))
+    return store
 
 
 def start_landing_ingest(lines_stream: DataFrame, output_path: str, checkpoint_path: str,
                          trigger: dict | None = None) -> StreamingQuery:
-    """Parse landing files as they arrive into items, quarantine and file registry."""
+    """Store landing lines under ``output_path`` as they arrive."""
     return (lines_stream.writeStream.queryName("landing_ingest")
             .option("checkpointLocation", checkpoint_path)
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(_load_batch(output_path)).start())
+            .foreachBatch(_store_batch(output_path)).start())
+
+
+def _arrived_lines(spark: SparkSession, output_path: str) -> DataFrame:
+    jvm = spark.sparkContext._jvm
+    path = jvm.org.apache.hadoop.fs.Path(output_path)
+    if not path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).exists(path):
+        return spark.createDataFrame([], EXPORT_SCHEMAS["landing_files"])
+    return spark.read.schema(EXPORT_SCHEMAS["landing_files"]).parquet(output_path)
 
 
 def read_loaded_items(spark: SparkSession, output_path: str) -> DataFrame:
     """All item rows loaded so far."""
-    path = f"{output_path}/items"
-    if not _exists(spark, path):
-        schema = ("file_name STRING, line_no BIGINT, id BIGINT, order_id BIGINT, name STRING, "
-                  "sku STRING, price DECIMAL(18,2), quantity BIGINT, gift_card BOOLEAN")
-        return spark.createDataFrame([], schema)
-    return spark.read.parquet(path).select(*ITEM_COLUMNS)
+    return parsed_items(_arrived_lines(spark, output_path))
 
 
 def read_quarantine(spark: SparkSession, output_path: str) -> DataFrame:
     """All quarantined landing lines so far."""
-    return spark.read.parquet(f"{output_path}/quarantine").select(
-        "file_name", "line_no", "line", "reason")
+    return quarantined_lines(_arrived_lines(spark, output_path))

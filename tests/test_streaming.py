@@ -17,30 +17,17 @@ from basketry.streaming import landing as stream_landing
 from tests.oracle import assert_same_rows, duck
 
 
-def _split(source_dir: str, table: str, parts: int, sort_by: str | None = None,
-           keep_together: tuple[str, ...] = ()) -> str:
-    """Copy one export into a folder of about ``parts`` files, in arrival order.
-
-    Rows sharing the ``keep_together`` columns (one delivered copy of a
-    landing file) are never split across two files: a file arrives whole.
-    """
+def _split(source_dir: str, table: str, parts: int, sort_by: str | None = None) -> str:
+    """Copy one export into a folder of ``parts`` files, in arrival order."""
     data = pq.read_table(os.path.join(source_dir, f"{table}.parquet"))
     if sort_by:
-        data = data.sort_by([(sort_by, "ascending")] + [(c, "ascending") for c in keep_together])
+        data = data.sort_by(sort_by)
     root = tempfile.mkdtemp(prefix="stream-src-")
     folder = os.path.join(root, f"{table}.parquet")
     os.makedirs(folder)
     step = -(-data.num_rows // parts)
-    cuts, start = [], 0
-    keys = [data.column(c).to_pylist() for c in keep_together]
-    while start < data.num_rows:
-        end = min(start + step, data.num_rows)
-        while keys and 0 < end < data.num_rows and all(k[end] == k[end - 1] for k in keys):
-            end += 1
-        cuts.append((start, end))
-        start = end
-    for i, (a, b) in enumerate(cuts):
-        pq.write_table(data.slice(a, b - a), os.path.join(folder, f"part-{i:03d}.parquet"))
+    for i in range(parts):
+        pq.write_table(data.slice(i * step, step), os.path.join(folder, f"part-{i:03d}.parquet"))
     return root
 
 
@@ -151,8 +138,7 @@ def test_apply_updates_replay_is_a_no_op(spark, odd_dir, tmp_path):
 
 def test_landing_stream_loads_each_file_once(spark, odd_dir, paths):
     out, ck = paths
-    root = _split(odd_dir, "landing_files", 5, sort_by="landed_at",
-                  keep_together=("landed_at", "file_name"))
+    root = _split(odd_dir, "landing_files", 5, sort_by="line_no")  # every file is split
     _run_twice(lambda: stream_landing.start_landing_ingest(
         read_stream_export(spark, root, "landing_files", max_files_per_trigger=1), out, ck),
         root, "landing_files", 2)
