@@ -29,8 +29,8 @@ SPLIT_PATTERN = (r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]
 RUN_OF_SPACE = regex.compile(r" (?<=\s )(?!\S)")
 
 #: Chunks and pieces a task remembers before it starts afresh.
-REMEMBERED = 1_000_000
-BATCH_CHARS = 4_000_000
+REMEMBERED = 100_000
+BATCH_CHARS = 500_000
 SHORT_PIECE = 64
 UNRANKED = np.int64(1 << 31)
 
@@ -195,18 +195,24 @@ def encode(text: Column, ranks: dict[bytes, int]) -> Column:
     def encoded(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         encoder = Encoder(shared.value)
         for batch in batches:
-            found, waiting, size = [_lists(np.zeros(0, np.int64), np.zeros(0, np.int32))], [], 0
-            for place, value in enumerate(batch, 1):
-                waiting.append(value.as_py() or "")
-                size += len(waiting[-1])
-                if size >= BATCH_CHARS or place == len(batch):
-                    found.append(encoder.encode(waiting))
-                    waiting, size = [], 0
-            yield pa.concat_arrays(found)
+            yield _encode_batch(batch, encoder)
+            pa.default_memory_pool().release_unused()
 
     return encoded(text)
 
 
+def _encode_batch(batch: pa.Array, encoder: Encoder) -> pa.ListArray:
+    """Token ids of a batch, about ``BATCH_CHARS`` characters at a time."""
+    found, waiting, size = [_lists(np.zeros(0, np.int64), np.zeros(0, np.int32))], [], 0
+    for place, value in enumerate(batch, 1):
+        waiting.append(value.as_py() or "")
+        size += len(waiting[-1])
+        if size >= BATCH_CHARS or place == len(batch):
+            found.append(encoder.encode(waiting))
+            waiting, size = [], 0
+    return pa.concat_arrays(found)
+
+
 def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
     """Bytes of a column of token-id arrays; a null array gives empty bytes."""
     shared = SparkSession.active().sparkContext.broadcast(ranks)
@@ -218,12 +224,18 @@ def decode(ids: Column, ranks: dict[bytes, int]) -> Column:
             pieces[rank] = token
         token_bytes = pa.array(pieces, pa.large_binary())
         for batch in batches:
-            # Taking every token's bytes in turn leaves each text's bytes side by side.
-            joined = token_bytes.take(batch.flatten())
-            ends = np.frombuffer(joined.buffers()[1], np.int64)
-            sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
-            places = np.concatenate(([0], np.cumsum(sizes)))
-            yield pa.Array.from_buffers(pa.large_binary(), len(batch), [
-                None, pa.py_buffer(ends[places].tobytes()), joined.buffers()[2]]).cast(pa.binary())
+            yield _decode_batch(batch, token_bytes)
+            pa.default_memory_pool().release_unused()
 
     return decoded(ids)
+
+
+def _decode_batch(batch: pa.ListArray, token_bytes: pa.Array) -> pa.Array:
+    """Joined token bytes of each list."""
+    # Taking every token's bytes in turn leaves each text's bytes side by side.
+    joined = token_bytes.take(batch.flatten())
+    ends = np.frombuffer(joined.buffers()[1], np.int64)
+    sizes = pc.fill_null(pc.list_value_length(batch), 0).to_numpy(zero_copy_only=False)
+    places = np.concatenate(([0], np.cumsum(sizes)))
+    return pa.Array.from_buffers(pa.large_binary(), len(batch), [
+        None, pa.py_buffer(ends[places].tobytes()), joined.buffers()[2]]).cast(pa.binary())
