@@ -17,6 +17,7 @@ from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
 
+import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
@@ -31,8 +32,6 @@ RAREST_TERMS = 2
 
 POSTINGS_TYPE = ("struct<n_words: long, "
                  "postings: array<struct<term: int, position: int, around: array<int>>>>")
-ARROW_POSTINGS_TYPE = pa.struct([("n_words", pa.int64()), ("postings", pa.list_(pa.struct(
-    [("term", pa.int32()), ("position", pa.int32()), ("around", pa.list_(pa.int32()))])))])
 
 
 def words(text: str | None) -> list[bytes]:
@@ -67,6 +66,7 @@ def _term_counts(documents: DataFrame, text_column: str, terms: dict[bytes, int]
         for batch in batches:
             for text in batch.column(0):
                 counts.update(filter(None, map(number, words(text.as_py()))))
+            pa.default_memory_pool().release_unused()
         yield pa.RecordBatch.from_arrays(
             [pa.array(list(counts), pa.int32()), pa.array(list(counts.values()), pa.int64())],
             ["term", "n"])
@@ -83,30 +83,47 @@ def _index(documents: DataFrame, text_column: str, terms: dict[bytes, int], post
     ``around`` holds the test terms from ``reach`` words before the position to ``reach``
     words after it, 0 for other words and places outside the text.
     """
-    shared = documents.sparkSession.sparkContext.broadcast((terms, posted))
+    is_posted = np.zeros(len(terms) + 1, bool)
+    is_posted[[terms[word] for word in posted]] = True
+    shared = documents.sparkSession.sparkContext.broadcast((terms, is_posted))
+    width = 2 * reach + 1
 
     @F.arrow_udf(POSTINGS_TYPE)
     def index(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
         numbers, kept = shared.value
-        outside = [0] * reach
         for batch in batches:
-            rows = []
+            n_words, sizes = [], []
+            positions, around = [np.zeros(0, np.int32)], [np.zeros((0, width), np.int32)]
             for text in batch:
-                found = words(text.as_py())
-                places = [at for at, word in enumerate(found) if word in kept]
-                postings = []
-                for at in places:
-                    first = max(0, at - reach)
-                    near = [numbers.get(word, 0) for word in found[first:at + reach + 1]]
-                    near = outside[:reach - (at - first)] + near
-                    near += outside[:2 * reach + 1 - len(near)]
-                    postings.append({"term": numbers[found[at]], "position": at, "around": near})
-                rows.append({"n_words": len(found), "postings": postings})
-            yield pa.array(rows, ARROW_POSTINGS_TYPE)
+                found = [numbers.get(word, 0) for word in words(text.as_py())]
+                places = np.flatnonzero(kept[np.array(found, np.int32)])
+                n_words.append(len(found))
+                sizes.append(len(places))
+                if len(places):
+                    padded = np.pad(np.array(found, np.int32), reach)
+                    positions.append(places.astype(np.int32))
+                    around.append(np.lib.stride_tricks.sliding_window_view(padded, width)[places])
+            yield _posting_lists(n_words, sizes, np.concatenate(positions), np.concatenate(around))
+            pa.default_memory_pool().release_unused()
 
     return documents.withColumn("found", index(F.col(text_column)))
 
 
+def _posting_lists(n_words: list[int], sizes: list[int], positions: np.ndarray,
+                   around: np.ndarray) -> pa.StructArray:
+    """Postings of consecutive texts, ``sizes`` postings each; their terms stand in the middle."""
+    width = around.shape[1]
+    near = pa.ListArray.from_arrays(
+        pa.array(np.arange(0, around.size + 1, width), pa.int32()), pa.array(around.ravel()))
+    postings = pa.StructArray.from_arrays(
+        [pa.array(around[:, width // 2].copy()), pa.array(positions), near],
+        ["term", "position", "around"])
+    ends = pa.array(np.concatenate(([0], np.cumsum(sizes, dtype=np.int64))), pa.int32())
+    return pa.StructArray.from_arrays(
+        [pa.array(n_words, pa.int64()), pa.ListArray.from_arrays(ends, postings)],
+        ["n_words", "postings"])
+
+
 def find_test_phrases(documents: DataFrame, items: DataFrame, window_words: int = 10,
                       id_column: str = "doc_id", text_column: str = "text",
                       item_column: str = "item_id", item_text_column: str = "text",

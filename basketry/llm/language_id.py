@@ -21,7 +21,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 UNDETERMINED = "und"
@@ -179,8 +179,11 @@ def predict(text: Column, model: LanguageModel) -> Column:
     ``und`` with score 0.
     """
 
+    shared = SparkSession.active().sparkContext.broadcast(model)
+
     @F.arrow_udf("struct<language: string, score: double>")
     def predicted(batches: Iterator[pa.Array]) -> Iterator[pa.Array]:
+        model = shared.value
         for batch in batches:
             names, scores, waiting, size = [], [], [], 0
             for place, value in enumerate(batch, 1):
@@ -197,5 +200,6 @@ def predict(text: Column, model: LanguageModel) -> Column:
             yield pa.StructArray.from_arrays(
                 [pa.array(names, pa.string()), pa.array(scores, pa.float64())],
                 ["language", "score"])
+            pa.default_memory_pool().release_unused()
 
     return predicted(text)
