@@ -169,6 +169,10 @@ def apply_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
                                             _updates(spark, source_dir))
 
 
+def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
+    return orders_plans.order_history(_orders(spark, source_dir), _updates(spark, source_dir))
+
+
 def reports_after_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return orders_plans.reports_after_order_updates(
         _items(spark, source_dir), _orders(spark, source_dir), _updates(spark, source_dir))
@@ -252,6 +256,7 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 # catalog database ``DATABASE`` under the session's warehouse folder.
 
 DATABASE = "shop"
+REPORTS_DATABASE = "shop_runs"
 
 
 def _load(spark: SparkSession, source_dir: str, export: str, table: str) -> DataFrame:
@@ -278,15 +283,26 @@ def cleaned_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return spark.read.parquet(published.location)
 
 
+def _refresh(spark: SparkSession, source_dir: str, **options: str) -> DataFrame:
+    """Rebuild datasets; their counts and first rows are kept in ``REPORTS_DATABASE.run_reports``."""
+    result = refresh.refresh_all(spark, _customers(spark, source_dir), _orders(spark, source_dir),
+                                 _items(spark, source_dir), database=DATABASE, **options)
+    refresh.store_report(spark, result, REPORTS_DATABASE)
+    return result.summary
+
+
 def refresh_all(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.refresh_all(spark, _customers(spark, source_dir), _orders(spark, source_dir),
-                               _items(spark, source_dir), database=DATABASE).summary
+    return _refresh(spark, source_dir)
 
 
 def refresh_all_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
-    return refresh.refresh_all(spark, _customers(spark, source_dir), _orders(spark, source_dir),
-                               _items(spark, source_dir), database=DATABASE,
-                               source="cleaned").summary
+    return _refresh(spark, source_dir, source="cleaned")
+
+
+def rebuild_with_upstream(spark: SparkSession, source_dir: str,
+                          dataset: str = "most_purchased_customers") -> DataFrame:
+    """Rebuild one dataset and all it depends on; the other datasets stay as they are."""
+    return _refresh(spark, source_dir, only=dataset)
 
 
 def dataset_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,7 +4,7 @@ basket sizes, order values and sampling.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from basketry.functions.columns import line_revenue, utc_month
@@ -23,6 +23,30 @@ def apply_order_updates(orders: DataFrame, updates: DataFrame) -> DataFrame:
     return versions.apply_changes(versions.latest_order_versions(orders), updates)
 
 
+def order_history(orders: DataFrame, updates: DataFrame) -> DataFrame:
+    """Every state of each order, with the change-log positions between which it held.
+
+    The first state is the order's current export row and has no ``valid_from_seq``. Each
+    change ends the open state; an ``upsert`` opens a new one, a ``delete`` opens none. A
+    state that still holds has no ``valid_to_seq``.
+    """
+    values = ["customer__id", "total_price_usd", "cancelled_at"]
+    first = versions.pick_latest(
+        orders, "id", [F.col(c) for c in ("updated_at", "total_price_usd", "cancelled_at",
+                                          "customer__id")], ["id", *values])
+    # One shuffle by id serves both dropping repeated deliveries and the window.
+    changes = (updates.filter(F.col("id").isNotNull()).repartition("id")
+                      .dropDuplicates(["id", "change_seq"]))
+    steps = first.select("id", F.lit(None).cast("bigint").alias("change_seq"),
+                         F.lit("upsert").alias("change_type"), *values).unionByName(
+        changes.select("id", "change_seq", "change_type", *values))
+    following = Window.partitionBy("id").orderBy(F.col("change_seq").asc_nulls_first())
+    return (steps.withColumn("valid_to_seq", F.lead("change_seq").over(following))
+                 .filter(F.col("change_type") == "upsert")
+                 .select(F.col("id").alias("order_id"), F.col("change_seq").alias("valid_from_seq"),
+                         "valid_to_seq", *values))
+
+
 def reports_after_order_updates(items: DataFrame, orders: DataFrame,
                                 updates: DataFrame) -> DataFrame:
     """Revenue per SKU over the merged orders (late cancellations and deletes applied)."""
@@ -176,3 +200,21 @@ FROM (""" + LATEST_ORDER_VERSIONS_SQL + """)
 WHERE cancelled_at IS NULL AND total_price_usd IS NOT NULL
 GROUP BY 1
 """
+
+ORDER_HISTORY_SQL = """
+WITH steps AS (
+  SELECT id, CAST(NULL AS BIGINT) AS seq, 'upsert' AS change_type,
+         customer__id, total_price_usd, cancelled_at
+  FROM order_headers WHERE id IS NOT NULL
+  QUALIFY ROW_NUMBER() OVER (PARTITION BY id ORDER BY updated_at DESC NULLS LAST,
+    total_price_usd DESC NULLS LAST, cancelled_at DESC NULLS LAST,
+    customer__id DESC NULLS LAST) = 1
+  UNION ALL
+  SELECT DISTINCT id, change_seq, change_type, customer__id, total_price_usd, cancelled_at
+  FROM order_updates WHERE id IS NOT NULL)
+SELECT id AS order_id, seq AS valid_from_seq, valid_to_seq, customer__id, total_price_usd,
+       cancelled_at
+FROM (SELECT *, LEAD(seq) OVER (PARTITION BY id ORDER BY seq NULLS FIRST) AS valid_to_seq
+      FROM steps)
+WHERE change_type = 'upsert'
+"""

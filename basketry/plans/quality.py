@@ -23,12 +23,11 @@ def _profile_table(df: DataFrame, table_name: str) -> DataFrame:
             aggs.append(F.count(F.when(blank, True)).alias(f"blank_{c}"))
         else:
             aggs.append(F.lit(0).cast("bigint").alias(f"blank_{c}"))
-    counts = df.agg(*aggs)
-    rows = [counts.select(F.lit(table_name).alias("table_name"), F.lit(c).alias("column_name"),
-                          "total_rows", F.col(f"null_{c}").alias("null_rows"),
-                          F.col(f"blank_{c}").alias("blank_text_rows"), "dropped_rows")
-            for c in required]
-    return reduce(DataFrame.unionByName, rows)
+    rows = F.array(*[F.struct(F.lit(c).alias("column_name"), "total_rows",
+                              F.col(f"null_{c}").alias("null_rows"),
+                              F.col(f"blank_{c}").alias("blank_text_rows"), "dropped_rows")
+                     for c in required])
+    return df.agg(*aggs).select(F.lit(table_name).alias("table_name"), F.inline(rows))
 
 
 def data_quality_profile(customers: DataFrame, orders: DataFrame,

@@ -62,6 +62,17 @@ DATASETS: tuple[Dataset, ...] = (
     Dataset("total_revenue_by_category", "analysis", "view"),
 )
 
+# The datasets each one is built after.
+UPSTREAM: dict[str, tuple[str, ...]] = {
+    "customers": (), "orders": (), "items": (),
+    "cleaned_customers": ("customers",),
+    "cleaned_orders": ("orders",),
+    "cleaned_items": ("items",),
+    "top_selling_items": ("cleaned_orders", "cleaned_items"),
+    "most_purchased_customers": ("cleaned_customers", "cleaned_orders"),
+    "total_revenue_by_category": ("cleaned_orders", "cleaned_items"),
+}
+
 # Spark SQL of the two cleaning views; ``{orders}`` / ``{items}`` are table names.
 CLEANED_ORDERS_VIEW = "SELECT * FROM {orders} WHERE id IS NOT NULL AND customer__id IS NOT NULL"
 CLEANED_ITEMS_VIEW = ("SELECT * FROM {items} "
@@ -82,6 +93,13 @@ class RefreshResult:
     snapshots: dict[str, Published] = field(default_factory=dict)
 
 
+def with_upstream(name: str) -> set[str]:
+    """A dataset's name with those of all datasets it depends on, directly or through others."""
+    if name not in UPSTREAM:
+        raise ValueError(f"unknown dataset {name}; known are {', '.join(UPSTREAM)}")
+    return {name}.union(*map(with_upstream, UPSTREAM[name]))
+
+
 def _json_rows(df: DataFrame) -> Column:
     return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
                      {"ignoreNullFields": "false"})
@@ -171,57 +189,71 @@ def _measure(spark: SparkSession, database: str, dataset: Dataset,
 
 def refresh_all(spark: SparkSession, customers: DataFrame, orders: DataFrame, items: DataFrame,
                 database: str = "shop", source: str = "raw",
-                preview_rows: int = PREVIEW_ROWS) -> RefreshResult:
+                preview_rows: int = PREVIEW_ROWS, only: str | None = None) -> RefreshResult:
     """Materialize the nine datasets in ``database`` and report each one.
 
     ``source='cleaned'`` makes the three reports read the cleaned datasets
-    instead of the raw tables, under the same report names.
+    instead of the raw tables, under the same report names. ``only`` names one
+    dataset to rebuild with all it depends on; the others stay as they are.
     """
     if source not in ("raw", "cleaned"):
         raise ValueError("source must be 'raw' or 'cleaned'")
+    chosen = with_upstream(only) if only else set(UPSTREAM)
 
     def t(name: str) -> str:
         return qualified(database, name)
 
     ensure_database(spark, database)
-    loads = (("customers", customers), ("orders", orders), ("items", items))
+    loads = [(name, df) for name, df in
+             (("customers", customers), ("orders", orders), ("items", items)) if name in chosen]
     # The three loads are independent Spark jobs; submitting them together
     # lets the scheduler fill the cluster while the smaller ones finish.
     with ThreadPoolExecutor(max_workers=len(loads)) as pool:
         futures = {name: pool.submit(replace_table, df, database, name) for name, df in loads}
         snapshots: dict[str, Published] = {name: f.result() for name, f in futures.items()}
 
-    snapshots["cleaned_customers"] = replace_table(
-        cleaned_customers(spark.table(t("customers"))), database, "cleaned_customers")
-    replace_view(spark, database, "cleaned_orders", CLEANED_ORDERS_VIEW.format(orders=t("orders")))
-    replace_view(spark, database, "cleaned_items", CLEANED_ITEMS_VIEW.format(items=t("items")))
+    if "cleaned_customers" in chosen:
+        snapshots["cleaned_customers"] = replace_table(
+            cleaned_customers(spark.table(t("customers"))), database, "cleaned_customers")
+    prefix = "" if source == "raw" else "cleaned_"
+    inputs = {name: t(prefix + name) for name in ("items", "orders", "customers")}
+    views = {
+        "cleaned_orders": CLEANED_ORDERS_VIEW.format(orders=t("orders")),
+        "cleaned_items": CLEANED_ITEMS_VIEW.format(items=t("items")),
+        "top_selling_items": reports.TOP_SELLING_ITEMS_VIEW.format(**inputs),
+        "most_purchased_customers": reports.MOST_PURCHASED_CUSTOMERS_VIEW.format(**inputs),
+        "total_revenue_by_category": reports.TOTAL_REVENUE_BY_CATEGORY_VIEW.format(**inputs),
+    }
+    for name, sql in views.items():
+        if name in chosen:
+            replace_view(spark, database, name, sql)
 
-    if source == "raw":
-        inputs = {"items": t("items"), "orders": t("orders"), "customers": t("customers")}
-    else:
-        inputs = {"items": t("cleaned_items"), "orders": t("cleaned_orders"),
-                  "customers": t("cleaned_customers")}
-    replace_view(spark, database, "top_selling_items",
-                 reports.TOP_SELLING_ITEMS_VIEW.format(**inputs))
-    replace_view(spark, database, "most_purchased_customers",
-                 reports.MOST_PURCHASED_CUSTOMERS_VIEW.format(**inputs))
-    replace_view(spark, database, "total_revenue_by_category",
-                 reports.TOTAL_REVENUE_BY_CATEGORY_VIEW.format(**inputs))
-
-    with ThreadPoolExecutor(max_workers=len(DATASETS)) as pool:
+    rebuilt = [d for d in DATASETS if d.name in chosen]
+    with ThreadPoolExecutor(max_workers=len(rebuilt)) as pool:
         measured = {d.name: pool.submit(_measure, spark, database, d, snapshots.get(d.name),
-                                        preview_rows) for d in DATASETS}
+                                        preview_rows) for d in rebuilt}
         results = {name: f.result() for name, f in measured.items()}
     counts = {name: r[0] for name, r in results.items()}
     previews = {name: r[1] for name, r in results.items()} if preview_rows else {}
-    for d in DATASETS:
+    for d in rebuilt:
         log.info("%s (%s %s): %d rows", d.name, d.stage, d.kind, counts[d.name])
     summary = spark.createDataFrame(
-        [(d.name, d.stage, d.kind, counts[d.name]) for d in DATASETS], SUMMARY_SCHEMA)
+        [(d.name, d.stage, d.kind, counts[d.name]) for d in rebuilt], SUMMARY_SCHEMA)
     return RefreshResult(summary=summary, row_counts=counts, previews=previews,
                          snapshots=snapshots)
 
 
+def store_report(spark: SparkSession, result: RefreshResult, database: str) -> None:
+    """Append a refresh's row counts and preview rows to table ``database.run_reports``."""
+    ensure_database(spark, database)
+    previews = spark.createDataFrame(
+        [(name, rows) for name, rows in result.previews.items()],
+        "dataset string, preview array<string>")
+    (result.summary.join(F.broadcast(previews), "dataset", "left")
+           .withColumn("reported_at", F.current_timestamp())
+           .coalesce(1).write.mode("append").saveAsTable(qualified(database, "run_reports")))
+
+
 def load_table(df: DataFrame, database: str, name: str,
                preview_rows: int = PREVIEW_ROWS) -> tuple[Published, list[str]]:
     """Replace one table with ``df`` and return its snapshot and a preview."""
