@@ -165,8 +165,9 @@ def latest_order_versions(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def apply_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    return orders_plans.apply_order_updates(_orders(spark, source_dir),
-                                            _updates(spark, source_dir))
+    """Merge the change feed and store the result in place of the orders table."""
+    return _store(orders_plans.apply_order_updates(_orders(spark, source_dir),
+                                                   _updates(spark, source_dir)), "orders")
 
 
 def order_history(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -229,6 +230,11 @@ def customer_identity_resolution(spark: SparkSession, source_dir: str) -> DataFr
     return customers_plans.customer_identity_resolution(_customers(spark, source_dir))
 
 
+def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    _work_root(spark)
+    return customers_plans.customer_master(_customers(spark, source_dir))
+
+
 def most_purchased_persons(spark: SparkSession, source_dir: str) -> DataFrame:
     _work_root(spark)
     return customers_plans.most_purchased_persons(_customers(spark, source_dir),
@@ -259,10 +265,14 @@ DATABASE = "shop"
 REPORTS_DATABASE = "shop_runs"
 
 
-def _load(spark: SparkSession, source_dir: str, export: str, table: str) -> DataFrame:
-    rows = read_export(spark, source_dir, export, every_column=True)
+def _store(rows: DataFrame, table: str) -> DataFrame:
+    """Replace a table of ``DATABASE`` and return the stored rows."""
     published, _ = refresh.load_table(rows, DATABASE, table)
-    return spark.read.parquet(published.location)
+    return rows.sparkSession.read.parquet(published.location)
+
+
+def _load(spark: SparkSession, source_dir: str, export: str, table: str) -> DataFrame:
+    return _store(read_export(spark, source_dir, export, every_column=True), table)
 
 
 def ingest_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -278,9 +288,7 @@ def ingest_items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def cleaned_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    published, _ = refresh.load_table(cleaning.cleaned_customers(_customers(spark, source_dir)),
-                                      DATABASE, "cleaned_customers")
-    return spark.read.parquet(published.location)
+    return _store(cleaning.cleaned_customers(_customers(spark, source_dir)), "cleaned_customers")
 
 
 def _refresh(spark: SparkSession, source_dir: str, **options: str) -> DataFrame:
@@ -326,7 +334,8 @@ def ingest_items_from_landing(spark: SparkSession, source_dir: str) -> DataFrame
 
 
 def quarantine_bad_landing_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    return landing.quarantined_lines(_landing(spark, source_dir))
+    """Store the lines that cannot be loaded in table ``quarantined_lines``."""
+    return _store(landing.quarantined_lines(_landing(spark, source_dir)), "quarantined_lines")
 
 
 def landing_file_audit(spark: SparkSession, source_dir: str) -> DataFrame:
