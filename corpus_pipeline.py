@@ -16,10 +16,15 @@ from basketry.session import scratch_path
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents whose language cannot be determined: those without any letters."""
+    """Drop documents without any letters, which have no language.
+
+    A model learned from unlabelled documents knows no language; a text with letters stays
+    even if the model cannot name its language.
+    """
     model = language_id.fit(docs.filter(~queries.held_out(F.col("doc_id"))))
     found = docs.withColumn("_language", language_id.predict(F.col("text"), model)["language"])
-    return found.filter(F.col("_language") != language_id.UNDETERMINED).drop("_language")
+    lettered = F.col("text").rlike(r"\p{L}")
+    return found.filter((F.col("_language") != language_id.UNDETERMINED) | lettered).drop("_language")
 
 
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
