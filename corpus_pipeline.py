@@ -14,6 +14,9 @@ from basketry.llm import byte_bpe, decontamination, language_id, secret_scan, si
 from basketry.llm import queries
 from basketry.session import scratch_path
 
+#: A row's file and its place in it.
+ROW_KEY = ["_file", "_place"]
+
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents without any letters, which have no language.
@@ -27,20 +30,32 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str)
     return found.filter((F.col("_language") != language_id.UNDETERMINED) | lettered).drop("_language")
 
 
+def with_row_key(docs: DataFrame) -> DataFrame:
+    """Add the columns of ``ROW_KEY``, which tell apart rows whose ``doc_id`` is null or repeated."""
+    return docs.select("*", F.col("_metadata.file_path").alias("_file"),
+                       F.col("_metadata.row_index").alias("_place"))
+
+
 def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Keep the document with the smallest id of every near-duplicate group."""
+    """Keep one row of every near-duplicate group: the smallest ``doc_id``, nulls last."""
+    keyed = with_row_key(docs)
+    rank = F.struct(F.col("doc_id").isNull().alias("unnamed"), "doc_id", *ROW_KEY)
     groups = simhash.near_duplicate_groups(
-        docs, queries.SIMHASH_SHINGLE_WORDS, queries.SIMHASH_MAX_BITS)
-    kept = groups.filter(F.col("doc_id") == F.col("component_id")).select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns)
+        keyed.select("text", rank.alias("rank")), queries.SIMHASH_SHINGLE_WORDS,
+        queries.SIMHASH_MAX_BITS, id_column="rank")
+    first = [F.col(f"rank.{name}") == F.col(f"component_id.{name}") for name in ROW_KEY]
+    kept = groups.filter(first[0] & first[1]).select("rank.*").select(ROW_KEY)
+    return keyed.join(kept, ROW_KEY, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
     """Drop documents that contain a passage of a benchmark item."""
+    keyed = with_row_key(docs)
     found = decontamination.contamination(
-        docs, queries.read(spark, source_dir, "benchmark"), queries.BENCHMARK_WINDOW_WORDS)
-    leaks = found.filter(F.col("n_hit") > 0).select("doc_id").distinct()
-    return docs.join(leaks, "doc_id", "left_anti").select(docs.columns)
+        keyed.select("text", F.struct(*ROW_KEY).alias("key")),
+        queries.read(spark, source_dir, "benchmark"), queries.BENCHMARK_WINDOW_WORDS, id_column="key")
+    leaks = found.filter(F.col("n_hit") > 0).select("key.*")
+    return keyed.join(leaks, ROW_KEY, "left_anti").select(docs.columns)
 
 
 def redact_secrets(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

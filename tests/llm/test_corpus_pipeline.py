@@ -20,3 +20,24 @@ def test_unlabelled_documents_with_letters_stay(spark, work_dir):
     kept = corpus_pipeline.keep_known_languages(spark, docs, "")
     assert kept.columns == docs.columns
     assert sorted(row["doc_id"] for row in kept.collect()) == [0, 1, 2]
+
+
+def test_one_row_of_each_near_duplicate_group_stays(spark, work_dir):
+    copied, single, other = (" ".join(f"{word}{n}" for n in range(30)) for word in "abc")
+    rows = [(None, copied), (7, copied), (3, copied), (3, copied), (None, single), (None, single), (3, other)]
+    docs = stored(spark, work_dir, [(doc_id, text, "en", "a", 1) for doc_id, text in rows])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert kept.columns == docs.columns
+    assert sorted((row["text"], row["doc_id"]) for row in kept.collect()) == [
+        (copied, 3), (single, None), (other, 3)]
+
+
+def test_benchmark_leaks_go_by_row(spark, work_dir):
+    passage = " ".join(f"item{n}" for n in range(12))
+    source_dir = tempfile.mkdtemp(dir=work_dir)
+    spark.createDataFrame([(1, passage)], "item_id long, text string").write.parquet(
+        os.path.join(source_dir, "benchmark.parquet"))
+    rows = [(None, f"before {passage}"), (None, "clean"), (5, passage), (5, "clean too")]
+    docs = stored(spark, work_dir, [(doc_id, text, "en", "a", 1) for doc_id, text in rows])
+    kept = corpus_pipeline.drop_benchmark_leaks(spark, docs, source_dir)
+    assert sorted(row["text"] for row in kept.collect()) == ["clean", "clean too"]
