@@ -188,8 +188,10 @@ def _beliefs(unary: np.ndarray, edges: list[tuple[int, int]], weights: np.ndarra
 def find_personal_data(text: str, field: FieldWeights) -> list[Span]:
     """All pattern matches, and the candidates that the random field labels; sorted."""
     spans = pattern_spans(text)
-    nodes = _nodes(text, spans) if spans else spans
-    if len(nodes) == len(spans):
+    nodes = _nodes(text, spans)
+    skips = _similar(text, nodes) if len(nodes) > len(spans) else []
+    linked = {place for link in skips for place in link}
+    if all(nodes[place][1] != OTHER for place in linked):
         return spans
     known = np.array([label for _, label, _ in nodes])
     unary = np.array([field.unknown + sum(field.features.get(name, 0.0) for name in
@@ -197,11 +199,9 @@ def find_personal_data(text: str, field: FieldWeights) -> list[Span]:
     unary[known != OTHER] = -50.0
     unary[known != OTHER, known[known != OTHER]] = 0.0
     chain = list(zip(range(len(nodes)), range(1, len(nodes))))
-    skips = _similar(text, nodes)
     weights = np.concatenate([np.repeat(field.chain[None], len(chain), 0),
                               np.repeat(field.skip[None], len(skips), 0)])
     beliefs = _beliefs(unary, chain + skips, weights)
-    linked = {place for link in skips for place in link}
     added = [(start, int(beliefs[place].argmax()), end)
              for place, (start, label, end) in enumerate(nodes)
              if label == OTHER and place in linked and beliefs[place, :OTHER].max() > 0.5]
