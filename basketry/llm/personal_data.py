@@ -210,10 +210,15 @@ def find_personal_data(text: str, field: FieldWeights) -> list[Span]:
 
 def fit(documents: DataFrame, text_column: str = "text", sample_texts: int = 1_000,
         sample_chars: int = 10_000) -> FieldWeights:
-    """Weights from the first ``sample_chars`` characters of at most ``sample_texts`` texts."""
+    """Weights from the first ``sample_chars`` characters of at most ``sample_texts`` texts.
+
+    These are the distinct beginnings with the smallest hashes, wherever they stand in the table.
+    """
     rows = documents.select(F.substring(text_column, 1, sample_chars).alias("sample")).filter(
-        F.col("sample").rlike("[0-9@]")).limit(sample_texts).collect()
-    return train(row["sample"] for row in rows)
+        F.col("sample").rlike("[0-9@]")).withColumn("hash", F.xxhash64("sample"))
+    chosen = rows.select("hash").distinct().orderBy("hash").limit(sample_texts)
+    sample = rows.join(F.broadcast(chosen), "hash").groupBy("hash").agg(F.min("sample").alias("sample"))
+    return train(row["sample"] for row in sample.orderBy("hash").collect())
 
 
 def personal_data_spans(text: Column, field: FieldWeights) -> Column:
