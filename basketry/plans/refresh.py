@@ -35,8 +35,8 @@ from pyspark.sql.types import LongType, StringType, StructField, StructType
 from basketry.operators.cleaning import cleaned_customers, cleaned_items, cleaned_orders
 from basketry.plans import reports
 from basketry.sources.csv import read_csv_export
-from basketry.sources.catalog import Published, ensure_database, qualified, replace_table, \
-    replace_view
+from basketry.sources.catalog import Published, append_rows, ensure_database, qualified, \
+    replace_table, replace_view
 
 log = logging.getLogger(__name__)
 
@@ -245,13 +245,12 @@ def refresh_all(spark: SparkSession, customers: DataFrame, orders: DataFrame, it
 
 def store_report(spark: SparkSession, result: RefreshResult, database: str) -> None:
     """Append a refresh's row counts and preview rows to table ``database.run_reports``."""
-    ensure_database(spark, database)
     previews = spark.createDataFrame(
         [(name, rows) for name, rows in result.previews.items()],
         "dataset string, preview array<string>")
-    (result.summary.join(F.broadcast(previews), "dataset", "left")
-           .withColumn("reported_at", F.current_timestamp())
-           .coalesce(1).write.mode("append").saveAsTable(qualified(database, "run_reports")))
+    append_rows(result.summary.join(F.broadcast(previews), "dataset", "left")
+                .withColumn("reported_at", F.current_timestamp()).coalesce(1),
+                database, "run_reports")
 
 
 def load_table(df: DataFrame, database: str, name: str,

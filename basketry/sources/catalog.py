@@ -103,6 +103,22 @@ def replace_table(df: DataFrame, database: str, name: str) -> Published:
     return Published(name=name, location=location, row_count=rows)
 
 
+def append_rows(df: DataFrame, database: str, name: str) -> None:
+    """Add rows to a log table kept in one folder under the database location.
+
+    The folder outlives a session whose catalog is kept in memory: a later session finds the
+    earlier rows there and only has to name the table again.
+    """
+    spark = df.sparkSession
+    location = f"{ensure_database(spark, database)}/{name}"
+    df.write.mode("append").parquet(location)
+    target = qualified(database, name)
+    if table_exists(spark, database, name):
+        spark.sql(f"REFRESH TABLE {target}")
+    else:
+        spark.sql(f"CREATE TABLE {target} USING parquet LOCATION '{location}'")
+
+
 def replace_view(spark: SparkSession, database: str, name: str, sql: str) -> None:
     """Publish ``sql`` as view ``database.name``, replacing any earlier definition."""
     ensure_database(spark, database)
