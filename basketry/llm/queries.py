@@ -13,8 +13,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from basketry.llm import (byte_bpe, decontamination, embedding_dedup, language_id, license_scan,
-                          secret_scan, simhash)
+from basketry.llm import (byte_bpe, collocations, decontamination, embedding_dedup, language_id,
+                          license_scan, quality_classifier, secret_scan, simhash)
 from basketry.llm import personal_data as personal_data_field
 
 BENCHMARK_WINDOW_WORDS = 10
@@ -119,3 +119,23 @@ def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, source_dir: str) -> DataFrame:
     """License notices found in each document."""
     return license_scan.find_licenses(read(spark, source_dir, "documents"))
+
+
+def phrase_collocations(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The strongest phrases of two and three words of each language."""
+    return collocations.find_collocations(read(spark, source_dir, "documents"))
+
+
+def quality_held_out(doc_id: Column) -> Column:
+    """Whether a document's quality label is kept out of training (about a third are)."""
+    return F.crc32(doc_id.cast("string")) % 3 == 1
+
+
+def quality_scores(spark: SparkSession, source_dir: str) -> DataFrame:
+    """How likely each document is a good one, learned from labels that are not held out."""
+    documents, held_out = read(spark, source_dir, "documents"), quality_held_out(F.col("doc_id"))
+    good = read(spark, source_dir, "labels").filter(F.col("quality") == 1)
+    model = quality_classifier.fit(documents.filter(~held_out), good.filter(~held_out))
+    scored = documents.select("doc_id", held_out.alias("held_out"),
+                              quality_classifier.score(F.col("text"), model).alias("score"))
+    return scored.withColumn("predicted", (F.col("score") >= 0.5).cast("int"))
