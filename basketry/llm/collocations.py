@@ -1,11 +1,12 @@
 """Collocations: word sequences that occur together far more often than their parts suggest.
 
 Sequences of two and three words are counted in counting quotient filters. Every frequent word
-of a language has a number; the numbers of a sequence, packed into 96 bits, are permuted
-invertibly, which spreads even very similar sequences evenly. The high bits are the quotient:
-they give the filter's shard and the counter's place in it. The low 64 bits are kept in full as
-the remainder, so counters never mix and the words can be read back from them. A shard of a
-filter is sorted, and filters of different parts of the corpus are merged shard by shard.
+of a language has a number; the numbers of a sequence, packed into as few bits as the vocabulary
+needs, are permuted invertibly, which spreads even very similar sequences evenly. The high half of
+the bits is the quotient: it gives the filter's shard and the counter's place in it. The low half
+is kept in full as the remainder, so counters never mix and the words can be read back from them.
+A shard of a filter is sorted, and filters of different parts of the corpus are merged shard by
+shard.
 
 The texts are read once. They are stored in chunks of bounded size as numbers of the chunk's own
 word list, and only these lists are joined with the table of all words, which may be of any size.
@@ -32,12 +33,12 @@ PIECE_BYTES = bytes(0xFF if b in b".,;:!?\n\v\f\r" else b + 32 if 65 <= b <= 90
                     for b in range(256))
 
 CHUNK_TOKENS = 1_000_000
-SHARDS = 4096
+LEAST_SHARD_BITS = 12
 NUMBERING_BUCKETS = 1024
 RANKING_PARTS = 64
 
 CHUNK_TYPE = "chunk string, lang string, n long, words array<string>, counts array<long>, tokens binary"
-FILTER_TYPE = "shard int, quotients binary, remainders binary, counts binary"
+FILTER_TYPE = "shard long, quotients binary, remainders binary, counts binary"
 COUNTED_TYPE = "first long, second long, third long, n long"
 
 
@@ -107,28 +108,38 @@ def _numbered_words(chunks: DataFrame, min_count: int) -> DataFrame:
             .select("lang", "word", "n", (place * NUMBERING_BUCKETS + F.col("bucket")).alias("id")))
 
 
-def _mix(values: np.ndarray, factor: int) -> np.ndarray:
-    """Scrambled 64-bit values; the low bits of the result depend on all bits."""
-    mixed = (values ^ (values >> np.uint64(31))) * np.uint64(factor)
-    return mixed ^ (mixed >> np.uint64(32))
+#: Multipliers of the rounds: odd 64-bit numbers from the golden ratio and the square root of 3.
+ROUNDS = (0x9E3779B97F4A7C15, 0xBB67AE8584CAA73B)
 
 
-#: Multipliers of the two rounds: odd 64-bit numbers, the golden ratio's and the square root of 3's.
-ROUNDS = (0x9E3779B97F4A7C15, 0xBB67AE8584CAA73B)
+def _mix(values: np.ndarray, factor: int, bits: int) -> np.ndarray:
+    """``bits`` scrambled bits that depend on all bits of the values."""
+    mixed = (values ^ (values >> np.uint64(15))) * np.uint64(factor)
+    return mixed >> np.uint64(64 - bits)
+
+
+def permute(first: np.ndarray, second: np.ndarray, third: np.ndarray,
+            bits: int) -> tuple[np.ndarray, np.ndarray]:
+    """Quotients and remainders, 1.5 ``bits`` wide each, of three numbers of ``bits`` (an even number)."""
+    half, width, wide = np.uint64(bits // 2), np.uint64(bits), bits * 3 // 2
+    high = first << half | second >> half
+    low = (second & _ones(bits // 2)) << width | third
+    high = high ^ _mix(low, ROUNDS[0], wide)
+    low = low ^ _mix(high, ROUNDS[1], wide)
+    return high ^ _mix(low, ROUNDS[0], wide), low
 
 
-def permute(first: np.ndarray, rest: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """32-bit quotients and 64-bit remainders of keys given as their high 32 and low 64 bits."""
-    quotient = first ^ _mix(rest, ROUNDS[0]).astype(np.uint32)
-    remainder = rest ^ _mix(quotient.astype(np.uint64), ROUNDS[1])
-    return quotient ^ _mix(remainder, ROUNDS[0]).astype(np.uint32), remainder
+def restore(high: np.ndarray, low: np.ndarray, bits: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """The numbers from which ``permute`` made these quotients and remainders."""
+    half, width, wide = np.uint64(bits // 2), np.uint64(bits), bits * 3 // 2
+    high = high ^ _mix(low, ROUNDS[0], wide)
+    low = low ^ _mix(high, ROUNDS[1], wide)
+    high = high ^ _mix(low, ROUNDS[0], wide)
+    return high >> half, (high & _ones(bits // 2)) << half | low >> width, low & _ones(bits)
 
 
-def restore(quotient: np.ndarray, remainder: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
-    """The keys from which ``permute`` made these quotients and remainders."""
-    first = quotient ^ _mix(remainder, ROUNDS[0]).astype(np.uint32)
-    rest = remainder ^ _mix(first.astype(np.uint64), ROUNDS[1])
-    return first ^ _mix(rest, ROUNDS[0]).astype(np.uint32), rest
+def _ones(bits: int) -> np.uint64:
+    return np.uint64((1 << bits) - 1)
 
 
 def _merged(quotients: np.ndarray, remainders: np.ndarray, counts: np.ndarray) -> tuple:
@@ -145,78 +156,91 @@ LOW = np.uint64(2**32 - 1)
 HALF = np.uint64(32)
 
 
-def _sequences(found: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Packed ids (high 32 bits, low 64 bits) and counts of a chunk's pairs and triples of words."""
+def _sequences(found: np.ndarray, ids: np.ndarray) -> Iterator[tuple[np.ndarray, ...]]:
+    """Word ids (the first is 0 in pairs) and counts of a chunk's pairs and triples of words."""
     held = np.where(ids[found] > 0, found, 0).astype(np.uint64)
     whole = (held[:-1] > 0) & (held[1:] > 0)
     pairs, place, counts = np.unique((held[:-1] << HALF | held[1:])[whole], return_inverse=True,
                                      return_counts=True)
     ahead, behind = (ids[part.astype(np.int64)] for part in (pairs >> HALF, pairs & LOW))
-    yield np.zeros(len(pairs), np.uint32), ahead << HALF | behind, counts
+    yield np.zeros_like(ahead), ahead, behind, counts
     number = np.zeros(len(whole), np.uint64)
     number[whole] = place
     longer = whole[:-1] & whole[1:]
     triples, counts = np.unique((number[:-1] << HALF | held[2:])[longer], return_counts=True)
     pair, last = (triples >> HALF).astype(np.int64), (triples & LOW).astype(np.int64)
-    yield ahead[pair].astype(np.uint32), behind[pair] << HALF | ids[last], counts
+    yield ahead[pair], behind[pair], ids[last], counts
+
+
+def _packed(values: np.ndarray, size: int) -> bytes:
+    """The low ``size`` bytes of each value, first the highest bytes of all values.
+
+    The high bytes of sorted or small numbers hardly differ and so compress well.
+    """
+    return values.astype(">u8").view(np.uint8).reshape(-1, 8)[:, 8 - size:].T.tobytes()
+
 
+def _unpacked(parts: list[bytes], size: int) -> np.ndarray:
+    values = np.zeros((sum(map(len, parts)) // size, 8), np.uint8)
+    start = 0
+    for part in parts:
+        end = start + len(part) // size
+        values[start:end, 8 - size:] = np.frombuffer(part, np.uint8).reshape(size, -1).T
+        start = end
+    return values.view(">u8").ravel().astype(np.uint64)
 
-def _filters(numbered: DataFrame) -> DataFrame:
+
+def _filters(numbered: DataFrame, bits: int, shard_bits: int) -> DataFrame:
     """One counting quotient filter for each chunk, cut into shards."""
+    rest = bits * 3 // 2 - shard_bits  # bits of a quotient within its shard
+    sizes = (-(-rest // 8), -(-bits * 3 // 16), 4)
+
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
             for chunk in batch.to_pylist():
                 found = np.frombuffer(chunk["tokens"], np.int32)
-                if len(found) < 3:
-                    continue
                 ids = np.zeros(chunk["size"] + 1, np.uint64)
                 ids[chunk["places"]] = chunk["ids"]
-                keys = [permute(first, rest) + (counts,) for first, rest, counts in _sequences(found, ids)]
-                quotients, remainders, counts = (np.concatenate(part) for part in zip(*keys))
-                order = np.lexsort((remainders, quotients))
-                quotients, remainders = quotients[order], remainders[order]
-                counts = counts[order].astype(np.uint32)
-                shards, starts = np.unique(quotients // np.uint32(2**32 // SHARDS), return_index=True)
+                keys = [permute(*words, bits) + (counts,) for *words, counts in _sequences(found, ids)]
+                filled = _merged(*(np.concatenate(part) for part in zip(*keys)))
+                shards, starts = np.unique(filled[0] >> np.uint64(rest), return_index=True)
+                columns = (filled[0] & _ones(rest), *filled[1:])
+                parts = [[_packed(column[start:end], size) for start, end in
+                          zip(starts, [*starts[1:], len(column)])] for column, size in zip(columns, sizes)]
                 yield pa.RecordBatch.from_arrays(
-                    [pa.array(shards.astype(np.int32))] +
-                    [_slices(column, starts) for column in (quotients, remainders, counts)],
+                    [pa.array(shards.astype(np.int64))] + [pa.array(part, pa.binary()) for part in parts],
                     ["shard", "quotients", "remainders", "counts"])
                 pa.default_memory_pool().release_unused()
 
     return numbered.mapInArrow(count, FILTER_TYPE)
 
 
-def _slices(column: np.ndarray, starts: np.ndarray) -> pa.Array:
-    """The parts of a column that begin at ``starts``, as binary values."""
-    ends = np.append(starts, len(column)) * column.itemsize
-    return pa.Array.from_buffers(pa.binary(), len(starts), [
-        None, pa.py_buffer(ends.astype(np.int32)), pa.py_buffer(np.ascontiguousarray(column))])
-
-
-def _merge(filters: DataFrame, min_count: int) -> DataFrame:
+def _merge(filters: DataFrame, bits: int, shard_bits: int, min_count: int) -> DataFrame:
     """Counts over the whole corpus of the word sequences that occur often enough."""
-    def counted(parts: list[dict]) -> pa.RecordBatch:
-        columns = [np.frombuffer(b"".join(part[name] for part in parts), kind) for name, kind in
-                   (("quotients", np.uint32), ("remainders", np.uint64), ("counts", np.uint32))]
-        quotients, remainders, counts = _merged(columns[0], columns[1], columns[2].astype(np.int64))
+    rest = bits * 3 // 2 - shard_bits
+    sizes = (-(-rest // 8), -(-bits * 3 // 16), 4)
+
+    def counted(shard: int, parts: list[tuple[bytes, bytes, bytes]]) -> pa.RecordBatch:
+        columns = [_unpacked(part, size) for part, size in zip(zip(*parts), sizes)]
+        quotients, remainders, counts = _merged(*columns)
         often = counts >= min_count
-        first, rest = restore(quotients[often], remainders[often])
+        words = restore(quotients[often] | np.uint64(shard << rest), remainders[often], bits)
         return pa.RecordBatch.from_arrays(
-            [pa.array(column.astype(np.int64)) for column in
-             (first, rest >> HALF, rest & LOW, counts[often])],
+            [pa.array(column.astype(np.int64)) for column in (*words, counts[often])],
             ["first", "second", "third", "n"])
 
     def merge(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        parts = []
+        current, parts = None, []
         for batch in batches:
-            for part in batch.to_pylist():
-                if parts and parts[-1]["shard"] != part["shard"]:
-                    yield counted(parts)
+            for shard, *part in zip(*(column.to_pylist() for column in batch.columns)):
+                if parts and shard != current:
+                    yield counted(current, parts)
                     parts = []
+                current = shard
                 parts.append(part)
             pa.default_memory_pool().release_unused()
         if parts:
-            yield counted(parts)
+            yield counted(current, parts)
 
     return filters.repartition("shard").sortWithinPartitions("shard").mapInArrow(merge, COUNTED_TYPE)
 
@@ -282,7 +306,12 @@ def find_collocations(documents: DataFrame, text_column: str = "text", language_
     lists = listed.join(words, ["lang", "word"]).groupBy("chunk").agg(
         F.collect_list(F.col("place") + 1).alias("places"), F.collect_list("id").alias("ids"))
     numbered = chunks.select("chunk", "tokens", F.size("words").alias("size")).join(lists, "chunk")
-    counted = stored(_merge(_filters(numbered), min_count), "word-sequences")
+    largest = words.agg(F.max("id")).first()[0] or 0
+    bits = max(8, largest.bit_length() + largest.bit_length() % 2)
+    # A shard of the merged filter is about as large as one chunk's whole filter, or smaller.
+    shard_bits = min(max(LEAST_SHARD_BITS, chunks.count().bit_length()), bits * 3 // 2)
+    counted = stored(_merge(_filters(numbered, bits, shard_bits), bits, shard_bits, min_count),
+                     "word-sequences")
 
     scored = _scored(counted, words, inside_percent).select(
         "first", "second", "third", F.col("n").alias("a"), "cut.l", "cut.r", "cut.score")

@@ -65,13 +65,15 @@ def test_no_texts(spark):
 
 def test_counters_can_be_read_back():
     rng = np.random.default_rng(1)
-    first = rng.integers(0, 2**32, 10_000, np.uint32)
-    rest = rng.integers(0, 2**63, 10_000).astype(np.uint64) * np.uint64(2)
-    first[:5000], rest[:5000] = 0, np.arange(5000)
-    quotient, remainder = collocations.permute(first, rest)
-    assert all((a == b).all() for a, b in zip(collocations.restore(quotient, remainder), (first, rest)))
-    spread = np.bincount(quotient[:5000] >> np.uint32(28), minlength=16)
-    assert spread.min() > 200
+    for bits in (8, 12, 20, 32):
+        words = rng.integers(0, 2**bits, (3, 10_000)).astype(np.uint64)
+        words[:2, :5000] = 0
+        quotient, remainder = collocations.permute(*words, bits)
+        assert max(quotient.max(), remainder.max()) < 2 ** (bits * 3 // 2)
+        assert (np.array(collocations.restore(quotient, remainder, bits)) == words).all()
+        if bits > 12:  # even neighbouring numbers are spread over all shards
+            spread = np.bincount((quotient[:5000] >> np.uint64(bits * 3 // 2 - 4)).astype(int), minlength=16)
+            assert spread.min() > 200
 
 
 def test_scores_beyond_64_bits(spark):
