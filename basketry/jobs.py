@@ -12,7 +12,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import cleaning
-from basketry.plans import approximate, baskets, models, quality, refresh, reports, sales
+from basketry.plans import approximate, baskets, models, nightly, quality, reach, refresh, reports
+from basketry.plans import restatement, sales
 from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
 from basketry.session import ensure_checkpoint_dir, scratch_path
@@ -154,6 +155,10 @@ def price_outliers_by_category(spark: SparkSession, source_dir: str) -> DataFram
     return sales.price_outliers_by_category(_items(spark, source_dir))
 
 
+def revenue_subtotals_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
+    return sales.revenue_subtotals_by_category(_items(spark, source_dir), _orders(spark, source_dir))
+
+
 def _updates(spark: SparkSession, source_dir: str) -> DataFrame:
     return read_export(spark, source_dir, "order_updates")
 
@@ -241,6 +246,21 @@ def most_purchased_persons(spark: SparkSession, source_dir: str) -> DataFrame:
                                                   _orders(spark, source_dir))
 
 
+def customer_order_sessions(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.customer_order_sessions(_orders(spark, source_dir))
+
+
+def club_purchases_after_orders(spark: SparkSession, source_dir: str) -> DataFrame:
+    return customers_plans.club_purchases_after_orders(
+        read_export(spark, source_dir, "club_purchases"), _orders(spark, source_dir))
+
+
+def distinct_customers_by_range(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Distinct ordering customers of every range of months, from stored daily figures."""
+    reach.start_days(spark, _orders(spark, source_dir), REACH_DATABASE)
+    return reach.distinct_customers(spark, REACH_DATABASE)
+
+
 # Data quality.
 
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -264,6 +284,11 @@ def orphan_rows(spark: SparkSession, source_dir: str) -> DataFrame:
 DATABASE = "shop"
 REPORTS_DATABASE = "shop_runs"
 
+# Databases whose tables change together, by commits.
+NIGHTLY_DATABASE = "shop_nightly"
+TOTALS_DATABASE = "shop_totals"
+REACH_DATABASE = "shop_reach"
+
 
 def _store(rows: DataFrame, table: str) -> DataFrame:
     """Replace a table of ``DATABASE`` and return the stored rows."""
@@ -313,6 +338,26 @@ def rebuild_with_upstream(spark: SparkSession, source_dir: str,
     return _refresh(spark, source_dir, only=dataset)
 
 
+def nightly_refresh(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The first nightly run after a full load of the exports; returns the new revenue per SKU."""
+    _work_root(spark)
+    nightly.load_exports(spark, _customers(spark, source_dir), _orders(spark, source_dir),
+                         _items(spark, source_dir), NIGHTLY_DATABASE)
+    result = nightly.nightly_refresh(spark, _landing(spark, source_dir), _updates(spark, source_dir),
+                                     NIGHTLY_DATABASE)
+    refresh.store_report(spark, result, REPORTS_DATABASE)
+    return spark.table(catalog.qualified(NIGHTLY_DATABASE, "total_revenue_by_category"))
+
+
+def restated_revenue_by_category(spark: SparkSession, source_dir: str, parts: int = 10) -> DataFrame:
+    """Revenue per SKU, corrected part by part as the change feed arrives."""
+    items = _items(spark, source_dir)
+    restatement.start_totals(spark, items, _orders(spark, source_dir), TOTALS_DATABASE)
+    for part in restatement.parts_in_order(_updates(spark, source_dir), parts):
+        restatement.correct_totals(spark, items, part, TOTALS_DATABASE)
+    return restatement.restated_revenue(spark, TOTALS_DATABASE)
+
+
 def dataset_row_counts(spark: SparkSession, source_dir: str) -> DataFrame:
     return refresh.dataset_row_counts(_customers(spark, source_dir), _orders(spark, source_dir),
                                       _items(spark, source_dir))

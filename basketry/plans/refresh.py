@@ -199,10 +199,6 @@ def refresh_all(spark: SparkSession, customers: DataFrame, orders: DataFrame, it
     if source not in ("raw", "cleaned"):
         raise ValueError("source must be 'raw' or 'cleaned'")
     chosen = with_upstream(only) if only else set(UPSTREAM)
-
-    def t(name: str) -> str:
-        return qualified(database, name)
-
     ensure_database(spark, database)
     loads = [(name, df) for name, df in
              (("customers", customers), ("orders", orders), ("items", items)) if name in chosen]
@@ -212,6 +208,22 @@ def refresh_all(spark: SparkSession, customers: DataFrame, orders: DataFrame, it
         futures = {name: pool.submit(replace_table, df, database, name) for name, df in loads}
         snapshots: dict[str, Published] = {name: f.result() for name, f in futures.items()}
 
+    return publish_derived(spark, database, source, preview_rows, chosen, snapshots)
+
+
+def publish_derived(spark: SparkSession, database: str, source: str = "raw",
+                    preview_rows: int = PREVIEW_ROWS, chosen: set[str] | None = None,
+                    snapshots: dict[str, Published] | None = None) -> RefreshResult:
+    """Rebuild the datasets that follow from the tables customers, orders and items.
+
+    ``chosen`` limits this to some datasets; ``snapshots`` are tables just written, whose row
+    counts are known.
+    """
+    chosen, snapshots = chosen or set(UPSTREAM), dict(snapshots or {})
+
+    def t(name: str) -> str:
+        return qualified(database, name)
+
     if "cleaned_customers" in chosen:
         snapshots["cleaned_customers"] = replace_table(
             cleaned_customers(spark.table(t("customers"))), database, "cleaned_customers")
@@ -305,9 +317,11 @@ def refresh_from_csv(spark: SparkSession, customers_path: str, orders_path: str,
     """``refresh_all`` fed by CSV exports (file, folder or glob per entity).
 
     Each file is read with its header binding columns by name to the
-    declared export types, so extra columns pass through to the tables.
+    declared export types, so extra columns pass through to the tables. All
+    three headers are checked before any table changes. Records may span
+    lines, so a file is one task's work: large exports should come as folders
+    of files.
     """
-    return refresh_all(spark, read_csv_export(spark, customers_path, "shoppers"),
-                       read_csv_export(spark, orders_path, "order_headers"),
-                       read_csv_export(spark, items_path, "order_lines"),
-                       database=database, source=source, preview_rows=preview_rows)
+    exports = [read_csv_export(spark, path, table, multi_line=True) for path, table in (
+        (customers_path, "shoppers"), (orders_path, "order_headers"), (items_path, "order_lines"))]
+    return refresh_all(spark, *exports, database=database, source=source, preview_rows=preview_rows)

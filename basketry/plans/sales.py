@@ -222,6 +222,31 @@ def price_outliers_by_category(items: DataFrame) -> DataFrame:
                                      .alias("median_price"))
 
 
+#: Subtotal levels by the columns they group on.
+SUBTOTAL_LEVELS = {("sku", "year", "month"): "sku_month", ("sku", "year"): "sku_year", ("sku",): "sku",
+                   ("year", "month"): "month", ("year",): "year", (): "total"}
+
+
+def revenue_subtotals_by_category(items: DataFrame, orders: DataFrame) -> DataFrame:
+    """Revenue and units per SKU, month and year, with every subtotal and the grand total.
+
+    The order lines are summed up once, by SKU and month. All levels are made from those sums.
+    ``level`` tells the row of lines without a SKU from a subtotal over all SKUs.
+    """
+    monthly = (active_line_pairs(items, orders, carry=(utc_month("created_at").alias("month"),))
+               .groupBy("sku", "month").agg(F.sum(_revenue()).alias("revenue"), F.sum("quantity").alias("units"))
+               .withColumn("year", F.year("month")))
+    columns = ("sku", "year", "month")
+    level = F.coalesce(*[
+        F.when(F.grouping_id(*columns) == sum(4 >> n for n, c in enumerate(columns) if c not in group), name)
+        for group, name in SUBTOTAL_LEVELS.items()])
+    sets = [[F.col(c) for c in group] for group in SUBTOTAL_LEVELS]
+    return monthly.groupingSets(sets, *columns).agg(
+        level.alias("level"), F.sum("revenue").cast("decimal(38,2)").alias("revenue"),
+        F.sum("units").alias("units")).select("level", F.col("sku").alias("SKU"), "year", "month",
+                                              "revenue", "units")
+
+
 DAILY_REVENUE_SQL = """
 WITH o AS (SELECT id, CAST(created_at AT TIME ZONE 'UTC' AS DATE) AS day
            FROM order_headers WHERE cancelled_at IS NULL AND id IS NOT NULL),
@@ -360,3 +385,16 @@ WHERE i.price IS NOT NULL
   AND (CAST(i.price AS DOUBLE) * 2 < m.median_price
        OR CAST(i.price AS DOUBLE) > 2 * m.median_price)
 """
+
+REVENUE_SUBTOTALS_BY_CATEGORY_SQL = """
+WITH p AS (SELECT i.sku, CAST(date_trunc('month', o.created_at AT TIME ZONE 'UTC') AS DATE) AS month,
+                  i.price * i.quantity AS revenue, i.quantity AS units
+           FROM order_lines i JOIN order_headers o ON i.order_id = o.id WHERE o.cancelled_at IS NULL)
+""" + "UNION ALL".join(f"""
+SELECT '{name}' AS level, {'sku' if 'sku' in group else 'NULL'} AS SKU,
+       {'CAST(year(month) AS INTEGER)' if 'year' in group else 'NULL'} AS year,
+       {'month' if 'month' in group else 'NULL'} AS month,
+       CAST(SUM(revenue) AS DECIMAL(38,2)) AS revenue, CAST(SUM(units) AS BIGINT) AS units
+FROM p {'GROUP BY ' + ', '.join('year(month)' if c == 'year' else c for c in group) if group
+        else 'HAVING COUNT(*) > 0'}
+""" for group, name in SUBTOTAL_LEVELS.items())

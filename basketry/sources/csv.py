@@ -8,7 +8,7 @@ of that export column (unknown extra columns are read as strings), in the
 header's order, and ``enforceSchema=False`` makes Spark check the header
 against it. Quotes are doubled inside quoted fields, and a malformed row
 fails the load (``FAILFAST``) instead of being padded or cut. An empty
-unquoted field is null and a quoted empty field is the empty string.
+field is null, quoted or not; all other text arrives unchanged.
 Whole-number columns accept a trailing '.0' ('12.0' is 12); any other
 text in them fails the load.
 
@@ -35,10 +35,6 @@ REQUIRED_COLUMNS = {
     "order_lines": ("id", "order_id", "name", "sku", "price", "quantity", "gift_card"),
 }
 
-# Marker the CSV parser substitutes for an empty unquoted field, so that
-# such a field reads as null while a quoted empty field ("") stays ''.
-UNQUOTED_EMPTY = "\u0000"
-
 
 def _declared_types(table: str) -> dict[str, object]:
     schema = StructType.fromDDL(EXPORT_SCHEMAS[table])
@@ -84,7 +80,7 @@ def read_csv_export(spark: SparkSession, path: str, table: str, sep: str | None
     df = spark.read.csv(path, schema=schema, header=True, sep=delimiter, quote='"', escape='"',
                         mode="FAILFAST", enforceSchema=False, multiLine=multi_line,
                         ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
-                        nullValue=UNQUOTED_EMPTY, emptyValue="")
+                        nullValue="", emptyValue="")
     converted = []
     for n in names:
         if n in whole:

@@ -29,6 +29,8 @@ EXPORT_SCHEMAS: dict[str, str] = {
     "order_updates": ("change_seq BIGINT, id BIGINT, change_type STRING, customer__id BIGINT, "
                       "total_price_usd DECIMAL(18,2), cancelled_at TIMESTAMP, "
                       "updated_at TIMESTAMP"),
+    "club_purchases": ("id BIGINT, customer_id BIGINT, sku STRING, quantity BIGINT, "
+                       "bought_at TIMESTAMP"),
 }
 
 

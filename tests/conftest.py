@@ -12,7 +12,8 @@ import tempfile
 import pytest
 from pyspark.sql import SparkSession
 
-EXPORTS = ("shoppers", "order_headers", "order_lines", "landing_files", "order_updates")
+EXPORTS = ("shoppers", "order_headers", "order_lines", "landing_files", "order_updates",
+           "club_purchases")
 
 
 def data_dir(scale: str) -> str:

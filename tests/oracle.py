@@ -10,7 +10,8 @@ from collections import Counter
 
 import duckdb
 
-EXPORTS = ("shoppers", "order_headers", "order_lines", "landing_files", "order_updates")
+EXPORTS = ("shoppers", "order_headers", "order_lines", "landing_files", "order_updates",
+           "club_purchases")
 
 
 def duck(source_dir: str) -> duckdb.DuckDBPyConnection:

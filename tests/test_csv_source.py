@@ -19,7 +19,9 @@ def test_csv_round_trip(spark, odd_dir, tmp_path, table):
                        timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
     back = read_csv_export(spark, path, table)
     assert back.schema == original.schema
-    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, original.collect()))
+    # An empty field is null, quoted or not.
+    expected = original.replace("", None)
+    assert Counter(map(tuple, back.collect())) == Counter(map(tuple, expected.collect()))
 
 
 def test_header_binds_by_name_with_semicolons(spark, tmp_path):

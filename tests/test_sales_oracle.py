@@ -21,6 +21,7 @@ CASES = [
     (jobs.cancellation_rate_by_month, sales.CANCELLATION_RATE_BY_MONTH_SQL),
     (jobs.revenue_by_country, sales.REVENUE_BY_COUNTRY_SQL),
     (jobs.revenue_by_customer_tag, sales.REVENUE_BY_CUSTOMER_TAG_SQL),
+    (jobs.revenue_subtotals_by_category, sales.REVENUE_SUBTOTALS_BY_CATEGORY_SQL),
     (jobs.price_outliers_by_category, sales.PRICE_OUTLIERS_BY_CATEGORY_SQL),
 ]
 
