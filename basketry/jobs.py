@@ -18,7 +18,7 @@ from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
 from basketry.session import ensure_checkpoint_dir, scratch_path
 from basketry.sources import catalog, landing
-from basketry.sources.exports import read_export, read_stream_export
+from basketry.sources.exports import export_path, read_export, read_stream_export
 from basketry.streaming import aggregates as stream_aggregates
 from basketry.streaming import landing as stream_landing
 from basketry.streaming import updates as stream_updates
@@ -38,18 +38,44 @@ def _items(spark: SparkSession, source_dir: str) -> DataFrame:
 
 # Reports and the datasets under them.
 
+# Each publishes itself as a view over the exports, and its row count and first
+# rows are kept in ``REPORTS_DATABASE.run_reports``.
+
+def _publish_view(spark: SparkSession, source_dir: str, name: str) -> None:
+    exports = {"customers": "shoppers", "orders": "order_headers", "items": "order_lines"}
+    catalog.replace_view(spark, DATABASE, name, refresh.VIEWS[name].format(
+        **{table: f"parquet.`{export_path(source_dir, export)}`" for table, export in exports.items()}))
+
+
+def _top_report(spark: SparkSession, source_dir: str, name: str, report: DataFrame) -> DataFrame:
+    """Publish a report of at most 50 rows, which is computed once."""
+    _publish_view(spark, source_dir, name)
+    rows = spark.createDataFrame(report.collect(), report.schema)
+    refresh.store_counts(spark, REPORTS_DATABASE, {name: (rows.count(), refresh.first_rows(rows))})
+    return rows
+
+
 def top_selling_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.top_selling_items(_items(spark, source_dir), _orders(spark, source_dir))
+    return _top_report(spark, source_dir, "top_selling_items", reports.top_selling_items(
+        _items(spark, source_dir), _orders(spark, source_dir)))
 
 
 def most_purchased_customers(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.most_purchased_customers(_customers(spark, source_dir),
-                                            _orders(spark, source_dir))
+    return _top_report(spark, source_dir, "most_purchased_customers", reports.most_purchased_customers(
+        _customers(spark, source_dir), _orders(spark, source_dir)))
 
 
 def total_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    return reports.total_revenue_by_category(_items(spark, source_dir),
-                                             _orders(spark, source_dir))
+    """Revenue of every SKU; it is stored once, since there may be any number of them."""
+    name = "total_revenue_by_category"
+    _publish_view(spark, source_dir, name)
+    report = reports.total_revenue_by_category(_items(spark, source_dir), _orders(spark, source_dir))
+    _work_root(spark)
+    path = scratch_path(spark, name)
+    report.write.parquet(path)
+    stored = spark.read.schema(report.schema).parquet(path).orderBy(*refresh.report_order(name))
+    refresh.store_counts(spark, REPORTS_DATABASE, {name: (stored.count(), refresh.first_rows(stored))})
+    return stored
 
 
 def top_selling_items_cleaned(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -89,12 +115,20 @@ def active_orders(spark: SparkSession, source_dir: str) -> DataFrame:
     return cleaning.active_orders(_orders(spark, source_dir))
 
 
+def _cleaned_view(spark: SparkSession, source_dir: str, name: str, rows: DataFrame) -> DataFrame:
+    _publish_view(spark, source_dir, name)
+    refresh.store_counts(spark, REPORTS_DATABASE, {name: (rows.count(), refresh.first_rows(rows))})
+    return rows
+
+
 def cleaned_orders(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.cleaned_orders(_orders(spark, source_dir))
+    return _cleaned_view(spark, source_dir, "cleaned_orders",
+                         cleaning.cleaned_orders(_orders(spark, source_dir)))
 
 
 def cleaned_items(spark: SparkSession, source_dir: str) -> DataFrame:
-    return cleaning.cleaned_items(_items(spark, source_dir))
+    return _cleaned_view(spark, source_dir, "cleaned_items",
+                         cleaning.cleaned_items(_items(spark, source_dir)))
 
 
 # Sales analytics.
@@ -291,8 +325,9 @@ REACH_DATABASE = "shop_reach"
 
 
 def _store(rows: DataFrame, table: str) -> DataFrame:
-    """Replace a table of ``DATABASE`` and return the stored rows."""
-    published, _ = refresh.load_table(rows, DATABASE, table)
+    """Replace a table of ``DATABASE``, keep its row count and first rows, and return its rows."""
+    published, preview = refresh.load_table(rows, DATABASE, table)
+    refresh.store_counts(rows.sparkSession, REPORTS_DATABASE, {table: (published.row_count, preview)})
     return rows.sparkSession.read.parquet(published.location)
 
 
@@ -375,6 +410,7 @@ def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_items_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The rows of all landed files; ``nightly_refresh`` appends those of new files to the items."""
     return landing.parsed_items(_landing(spark, source_dir))
 
 

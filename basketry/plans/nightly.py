@@ -1,8 +1,9 @@
 """The nightly run: landed item files and order changes join the stored tables.
 
 Besides the shop's own tables, the database keeps two ledgers: ``loaded_files`` names every
-landed file that was loaded, and ``applied_changes`` the last change applied to each order. The
-tables and the ledgers change in one commit. So a run that stops can simply be started again: it
+landed file that was loaded, and ``applied_changes`` the last change applied to each order.
+Deleted orders are kept in ``removed_orders``, since a later change may bring one back with the
+values that only its first export had. The tables and the ledgers change in one commit. So a run that stops can simply be started again: it
 either finds nothing done or everything, and loads no file and applies no change twice.
 
 Items grow by the landed rows; the rows already stored are not rewritten.
@@ -29,7 +30,7 @@ def load_exports(spark: SparkSession, customers: DataFrame, orders: DataFrame, i
         return spark.createDataFrame([], columns)
 
     commits.commit(spark, database, replace={
-        "customers": customers, "orders": orders,
+        "customers": customers, "orders": orders, "removed_orders": orders.limit(0),
         "applied_changes": none("id long, change_seq long")}, begin={
         "items": items, "loaded_files": none("file_name string"),
         "quarantined_lines": none("file_name string, line_no long, line string, reason string")})
@@ -67,11 +68,18 @@ def nightly_refresh(spark: SparkSession, landed_lines: DataFrame, updates: DataF
                             for c in item_columns])
 
     last = versions.last_change_per_order(_new_changes(updates, table("applied_changes")))
-    orders = versions.apply_changes(versions.latest_order_versions(table("orders")), last)
+    removed = table("removed_orders")
+    named = last.select("id")
+    current = versions.latest_order_versions(
+        table("orders").unionByName(removed.join(named, "id", "left_semi")))
+    orders = versions.apply_changes(current, last)
+    removed = removed.join(named, "id", "left_anti").unionByName(
+        current.join(last.filter("change_type = 'delete'").select("id"), "id", "left_semi"),
+        allowMissingColumns=True)
     applied = (table("applied_changes").unionByName(last.select("id", "change_seq"))
                .groupBy("id").agg(F.max("change_seq").alias("change_seq")))
     commits.commit(
-        spark, database, replace={"orders": orders, "applied_changes": applied},
+        spark, database, replace={"orders": orders, "removed_orders": removed, "applied_changes": applied},
         append={"items": items, "loaded_files": fresh.select("file_name").distinct(),
                 "quarantined_lines": lines.filter(F.col("status") == "quarantined").select(*QUARANTINED)})
     return refresh.publish_derived(spark, database, preview_rows=preview_rows)

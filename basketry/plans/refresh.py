@@ -22,6 +22,7 @@ Spark job each.
 
 from __future__ import annotations
 
+import datetime as dt
 import logging
 from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
@@ -78,6 +79,15 @@ CLEANED_ORDERS_VIEW = "SELECT * FROM {orders} WHERE id IS NOT NULL AND customer_
 CLEANED_ITEMS_VIEW = ("SELECT * FROM {items} "
                       "WHERE order_id IS NOT NULL AND id IS NOT NULL AND gift_card IS NOT NULL")
 
+# Spark SQL of every view; the names in braces are the tables it reads.
+VIEWS = {
+    "cleaned_orders": CLEANED_ORDERS_VIEW,
+    "cleaned_items": CLEANED_ITEMS_VIEW,
+    "top_selling_items": reports.TOP_SELLING_ITEMS_VIEW,
+    "most_purchased_customers": reports.MOST_PURCHASED_CUSTOMERS_VIEW,
+    "total_revenue_by_category": reports.TOTAL_REVENUE_BY_CATEGORY_VIEW,
+}
+
 SUMMARY_SCHEMA = StructType([
     StructField("dataset", StringType(), False), StructField("stage", StringType(), False),
     StructField("kind", StringType(), False), StructField("row_count", LongType(), False)])
@@ -228,17 +238,12 @@ def publish_derived(spark: SparkSession, database: str, source: str = "raw",
         snapshots["cleaned_customers"] = replace_table(
             cleaned_customers(spark.table(t("customers"))), database, "cleaned_customers")
     prefix = "" if source == "raw" else "cleaned_"
-    inputs = {name: t(prefix + name) for name in ("items", "orders", "customers")}
-    views = {
-        "cleaned_orders": CLEANED_ORDERS_VIEW.format(orders=t("orders")),
-        "cleaned_items": CLEANED_ITEMS_VIEW.format(items=t("items")),
-        "top_selling_items": reports.TOP_SELLING_ITEMS_VIEW.format(**inputs),
-        "most_purchased_customers": reports.MOST_PURCHASED_CUSTOMERS_VIEW.format(**inputs),
-        "total_revenue_by_category": reports.TOTAL_REVENUE_BY_CATEGORY_VIEW.format(**inputs),
-    }
-    for name, sql in views.items():
+    tables = {name: t(name) for name in ("items", "orders", "customers")}
+    inputs = {name: t(prefix + name) for name in tables}
+    for name, sql in VIEWS.items():
         if name in chosen:
-            replace_view(spark, database, name, sql)
+            replace_view(spark, database, name,
+                         sql.format(**(tables if name.startswith("cleaned_") else inputs)))
 
     rebuilt = [d for d in DATASETS if d.name in chosen]
     with ThreadPoolExecutor(max_workers=len(rebuilt)) as pool:
@@ -257,12 +262,24 @@ def publish_derived(spark: SparkSession, database: str, source: str = "raw",
 
 def store_report(spark: SparkSession, result: RefreshResult, database: str) -> None:
     """Append a refresh's row counts and preview rows to table ``database.run_reports``."""
-    previews = spark.createDataFrame(
-        [(name, rows) for name, rows in result.previews.items()],
-        "dataset string, preview array<string>")
-    append_rows(result.summary.join(F.broadcast(previews), "dataset", "left")
-                .withColumn("reported_at", F.current_timestamp()).coalesce(1),
-                database, "run_reports")
+    store_counts(spark, database, {name: (count, result.previews.get(name, []))
+                                   for name, count in result.row_counts.items()})
+
+
+def store_counts(spark: SparkSession, database: str, measured: dict[str, tuple[int, list[str]]]) -> None:
+    """Append row counts and preview rows of datasets to table ``database.run_reports``."""
+    now = dt.datetime.now(dt.timezone.utc)
+    rows = [(d.name, d.stage, d.kind, *measured[d.name], now) for d in DATASETS if d.name in measured]
+    if not rows:
+        return
+    append_rows(spark.createDataFrame(
+        rows, "dataset string, stage string, kind string, row_count long, preview array<string>, "
+        "reported_at timestamp").coalesce(1), database, "run_reports")
+
+
+def first_rows(df: DataFrame, rows: int = PREVIEW_ROWS) -> list[str]:
+    """The first rows of a frame as JSON objects."""
+    return [r[0] for r in df.limit(rows).select(_json_rows(df)).collect()]
 
 
 def load_table(df: DataFrame, database: str, name: str,
@@ -270,7 +287,7 @@ def load_table(df: DataFrame, database: str, name: str,
     """Replace one table with ``df`` and return its snapshot and a preview."""
     published = replace_table(df, database, name)
     stored = df.sparkSession.read.parquet(published.location)
-    preview = [r[0] for r in stored.limit(preview_rows).select(_json_rows(stored)).collect()]
+    preview = first_rows(stored, preview_rows)
     log.info("%s: %d rows stored at %s", name, published.row_count, published.location)
     return published, preview
 

@@ -5,7 +5,9 @@ from __future__ import annotations
 from collections import Counter
 
 import pytest
+from pyspark.sql import functions as F
 
+from basketry.plans import refresh
 from basketry.sources.csv import choose_delimiter, read_csv_export
 from basketry.sources.exports import read_export
 
@@ -81,3 +83,29 @@ def test_quoted_line_break_with_multi_line(spark, tmp_path):
                     '1,10,"Mug\nlarge",KIT-1,2.50,2,false\n')
     rows = read_csv_export(spark, str(path), "order_lines", multi_line=True).collect()
     assert len(rows) == 1 and rows[0]["name"] == "Mug\nlarge"
+
+
+def test_refresh_from_csv_keeps_all_rows_and_line_breaks(spark, odd_dir, tmp_path):
+    # Made-up names and addresses with line breaks, quotes and texts that only look empty.
+    texts = ['Mug\nlarge', 'a\r\nb', 'say ""hi""', '"', 'x,y', ' ', 'NULL', '007', 'Äé', '', None]
+    tables = {name: read_export(spark, odd_dir, name) for name in ("shoppers", "order_headers", "order_lines")}
+    odd = F.get(F.array(*map(F.lit, texts)), F.pmod(F.xxhash64("id", "created_at"), F.lit(len(texts))).cast("int"))
+    tables["shoppers"] = tables["shoppers"].withColumn("email", odd).withColumn("tags", F.to_json("tags"))
+    tables["order_headers"] = tables["order_headers"].withColumn("note", odd)
+    for name, df in tables.items():
+        df.write.csv(str(tmp_path / name), header=True, quote='"', escape='"', quoteAll=True, nullValue="",
+                     emptyValue="", ignoreLeadingWhiteSpace=False, ignoreTrailingWhiteSpace=False,
+                     timestampFormat="yyyy-MM-dd'T'HH:mm:ss.SSSSSSXXX")
+    paths = [str(tmp_path / name) for name in tables]
+    result = refresh.refresh_from_csv(spark, *paths, database="from_csv")
+    assert len(result.row_counts) == 9
+    for name, table in zip(tables, ("customers", "orders", "items")):
+        assert result.row_counts[table] == tables[name].count()
+        stored, expected = spark.table(f"from_csv.{table}"), tables[name].replace("", None)
+        assert Counter(map(tuple, stored.collect())) == Counter(map(tuple, expected.collect()))
+
+    # Made-up broken delivery: the items file lacks its price column.
+    (tmp_path / "bad.csv").write_text("ID,ORDER_ID,NAME,SKU,QUANTITY,GIFT_CARD\n1,1,a,b,1,true\n")
+    with pytest.raises(ValueError, match="price"):
+        refresh.refresh_from_csv(spark, *paths[:2], str(tmp_path / "bad.csv"), database="from_csv")
+    assert spark.table("from_csv.items").count() == result.row_counts["items"]

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 import decimal
 import os
 import re
@@ -61,14 +62,8 @@ def unquote(raw: str):
 
 def parse_by_hand(path: str):
     rows = pq.read_table(path).to_pylist()
-    first = {}
-    for r in rows:
-        f = r["file_name"]
-        first[f] = min(first.get(f, r["landed_at"]), r["landed_at"])
-    lines = {}
-    for r in rows:
-        if r["landed_at"] == first[r["file_name"]]:
-            lines[(r["file_name"], r["line_no"])] = r["line"]
+    lines = {(r["file_name"], r["line_no"]): r["line"]
+             for r in sorted(rows, key=lambda r: r["landed_at"], reverse=True)}
     headers = {}
     for (f, no), text in lines.items():
         if no == 1:
@@ -129,13 +124,35 @@ def test_landing_matches_parse_by_hand(spark, scale):
     assert Counter(got_loaded) == Counter(want_loaded)
 
 
+def test_lines_that_land_late_are_kept_and_copies_counted_by_line(spark):
+    # Made-up file: its lines land at two times, and two of them are delivered again later.
+    day = dt.datetime(2024, 12, 1, tzinfo=dt.timezone.utc)
+    texts = ["ID,ORDER_ID,NAME,SKU,PRICE,QUANTITY,GIFT_CARD", "1,10,Mug,K,2.50,1,false", " ",
+             "x,10,Pen,K,2.50,1,false"]
+    rows = [("a.csv", n, text, day + dt.timedelta(hours=n % 2)) for n, text in enumerate(texts, 1)]
+    rows += [("a.csv", n, texts[n - 1], day + dt.timedelta(days=1)) for n in (1, 2)]
+    rows += [("no-header.csv", 2, texts[1], day)]
+    lines = spark.createDataFrame(rows + rows[:2], "file_name string, line_no long, line string, "
+                                                   "landed_at timestamp")
+    assert [r["id"] for r in landing.parsed_items(lines).collect()] == [1]
+    audit = {r["file_name"]: tuple(r)[1:] for r in landing.landing_file_audit(lines).collect()}
+    assert {name: (row[0], *row[2:]) for name, row in audit.items()} == {
+        "a.csv": (2, 3, 1, 1, 1), "no-header.csv": (1, 1, 0, 0, 1)}
+    assert audit["a.csv"][1].astimezone(dt.timezone.utc) == day
+
+
 def test_audit_law(spark, odd_dir):
     lines = read_export(spark, odd_dir, "landing_files")
     rows = landing.landing_file_audit(lines).collect()
     assert rows
     for r in rows:
         assert r["data_lines"] == r["blank_lines"] + r["loaded"] + r["quarantined"]
-        assert r["copies"] >= 1
+    arrived = {}
+    for r in lines.collect():
+        arrived.setdefault(r["file_name"], {}).setdefault(r["line_no"], set()).add(r["landed_at"])
+    assert {r["file_name"]: (r["copies"], r["first_landed_at"]) for r in rows} == {
+        name: (max(map(len, by_line.values())), min(min(times) for times in by_line.values()))
+        for name, by_line in arrived.items()}
 
 
 def test_split_quoted_delimiters():
