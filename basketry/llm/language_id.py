@@ -113,7 +113,8 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     """A model from labelled rows; rows without a text or a language are ignored.
 
     Per language, the sample is the ``sample_texts`` distinct texts with the smallest
-    hashes, each giving an equal share of ``sample_chars`` first.
+    hashes, each giving an equal share of ``sample_chars`` first. Only these hashes are sent to
+    the texts; the texts themselves are not moved to find the sample.
     """
     rows = labelled.select(F.col(language_column).alias("language"),
                            F.col(text_column).alias("sample_text")).dropna()
@@ -122,7 +123,7 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
         Window.partitionBy("language").orderBy("hash"))).filter(F.col("place") <= sample_texts)
         .drop("place"))
     share = max(1, sample_chars // 10)
-    sample = (rows.withColumn("hash", F.xxhash64("sample_text")).join(chosen, ["language", "hash"])
+    sample = (rows.withColumn("hash", F.xxhash64("sample_text")).join(F.broadcast(chosen), ["language", "hash"])
               .groupBy("language", "hash")
               .agg(F.min(F.substring("sample_text", 1, share)).alias("sample_text"))
               .orderBy("language", "hash").collect())

@@ -22,6 +22,16 @@ def test_unlabelled_documents_with_letters_stay(spark, work_dir):
     assert sorted(row["doc_id"] for row in kept.collect()) == [0, 1, 2]
 
 
+def test_missing_languages_are_named(spark, work_dir):
+    english, german = "the cat and the dog went to the house", "der Hund und die Katze gingen nach Hause"
+    rows = [(n, text + f" {n}", lang, "a", 1) for n in range(40)
+            for text, lang in ((english, "en"), (german, "de"))]
+    docs = stored(spark, work_dir, rows + [(50, english, None, "a", 1), (51, german, None, "a", 1),
+                                           (52, "zwölf Boxkämpfer", "en", "a", 1), (53, "12", "en", "a", 1)])
+    kept = corpus_pipeline.keep_known_languages(spark, docs, "").filter("doc_id >= 50")
+    assert {row["doc_id"]: row["lang"] for row in kept.collect()} == {50: "en", 51: "de", 52: "en"}
+
+
 def test_one_row_of_each_near_duplicate_group_stays(spark, work_dir):
     copied, single, other = (" ".join(f"{word}{n}" for n in range(30)) for word in "abc")
     rows = [(None, copied), (7, copied), (3, copied), (3, copied), (None, single), (None, single), (3, other)]
