@@ -19,15 +19,17 @@ ROW_KEY = ["_file", "_place"]
 
 
 def keep_known_languages(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:
-    """Drop documents without any letters, which have no language.
+    """Drop documents without any letters, which have no language, and name missing languages.
 
-    A model learned from unlabelled documents knows no language; a text with letters stays
-    even if the model cannot name its language.
+    Documents without a ``lang`` get the predicted one; given ones stay. A model learned from
+    unlabelled documents knows no language; a text with letters stays even then, without a name.
     """
     model = language_id.fit(docs.filter(~queries.held_out(F.col("doc_id"))))
-    found = docs.withColumn("_language", language_id.predict(F.col("text"), model)["language"])
+    found = docs.withColumn("_language", F.nullif(
+        language_id.predict(F.col("text"), model)["language"], F.lit(language_id.UNDETERMINED)))
     lettered = F.col("text").rlike(r"\p{L}")
-    return found.filter((F.col("_language") != language_id.UNDETERMINED) | lettered).drop("_language")
+    return (found.filter(F.col("_language").isNotNull() | lettered)
+            .withColumn("lang", F.coalesce("lang", "_language")).select(docs.columns))
 
 
 def with_row_key(docs: DataFrame) -> DataFrame:
