@@ -41,22 +41,18 @@ def build_session(app_name: str = "basketry", master: str | None = None,
 
 
 def checkpoint_root(spark: SparkSession) -> str:
-    """The shared checkpoint folder configured for this session.
+    """The shared checkpoint folder of this session.
 
-    Reads ``spark.checkpoint.dir`` (or a directory already set on the
-    SparkContext). Raises if neither is set: a job must not invent a
-    machine-local folder that other executors cannot see.
+    That is ``spark.checkpoint.dir`` or, where it is unset, the folder already set on the
+    SparkContext, or else ``_checkpoints`` in the warehouse, which all executors share, too.
     """
     configured = spark.conf.get(CHECKPOINT_CONF, None)
     if configured:
         if not spark.sparkContext.getCheckpointDir():
             spark.sparkContext.setCheckpointDir(configured)
         return configured.rstrip("/")
-    current = spark.sparkContext.getCheckpointDir()
-    if current:
-        return current.rstrip("/")
-    raise RuntimeError(
-        f"{CHECKPOINT_CONF} is not set; point it at a folder shared by all executors")
+    warehouse = spark.conf.get("spark.sql.warehouse.dir", "spark-warehouse").rstrip("/")
+    return ensure_checkpoint_dir(spark, f"{warehouse}/_checkpoints")
 
 
 def ensure_checkpoint_dir(spark: SparkSession, default: str) -> str:

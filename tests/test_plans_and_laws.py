@@ -17,9 +17,18 @@ def _plan(df) -> str:
     return df._jdf.queryExecution().executedPlan().toString()
 
 
+def _computed(spark, source, job):
+    """A job's computation. The reports' own jobs return rows that are already computed."""
+    customers, orders, items = _frames(spark, source)
+    return {jobs.top_selling_items: lambda: reports.top_selling_items(items, orders),
+            jobs.most_purchased_customers: lambda: reports.most_purchased_customers(customers, orders),
+            jobs.total_revenue_by_category: lambda: reports.total_revenue_by_category(items, orders),
+            }.get(job, lambda: job(spark, source))()
+
+
 @pytest.mark.parametrize("job", [jobs.top_selling_items, jobs.most_purchased_customers])
 def test_top_reports_use_bounded_top_k(spark, mid_dir, job):
-    plan = _plan(job(spark, mid_dir))
+    plan = _plan(_computed(spark, mid_dir, job))
     assert "TakeOrderedAndProject" in plan
 
 
@@ -28,14 +37,14 @@ def test_top_reports_use_bounded_top_k(spark, mid_dir, job):
                                  jobs.running_spend_per_customer, jobs.revenue_by_country,
                                  jobs.ingest_items_from_landing, jobs.latest_order_versions])
 def test_no_python_udf_or_cartesian_product(spark, mid_dir, job):
-    plan = _plan(job(spark, mid_dir))
+    plan = _plan(_computed(spark, mid_dir, job))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
                       "BroadcastNestedLoopJoin"):
         assert forbidden not in plan
 
 
 def test_filters_and_columns_reach_the_scan(spark, mid_dir):
-    df = jobs.total_revenue_by_category(spark, mid_dir)
+    df = _computed(spark, mid_dir, jobs.total_revenue_by_category)
     text = df._jdf.queryExecution().executedPlan().toString()
     formatted = spark._jvm.PythonSQLUtils.explainString(df._jdf.queryExecution(), "formatted")
     assert "IsNull(cancelled_at)" in formatted
