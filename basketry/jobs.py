@@ -2,13 +2,15 @@
 
 Each function takes ``(spark, source_dir)``, reads the exports it needs
 from ``source_dir`` (``shoppers``, ``order_headers``, ``order_lines``,
-``landing_files``, ``order_updates``) and returns the job's result as a
+``landing_files``, ``order_updates``, ``club_purchases``) and returns the job's result as a
 DataFrame. Jobs that publish tables or views do so in the session catalog
 and return a small summary of what they published.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import cleaning
@@ -448,6 +450,9 @@ def cancellation_model(spark: SparkSession, source_dir: str) -> DataFrame:
                                               _items(spark, source_dir),
                                               _customers(spark, source_dir),
                                               model_path=model_path)
+    catalog.append_rows(spark.createDataFrame(
+        [("cancellation_model", trained.holdout_auc, dt.datetime.now(dt.timezone.utc))],
+        "model string, holdout_auc double, reported_at timestamp"), REPORTS_DATABASE, "model_reports")
     return trained.scores
 
 
