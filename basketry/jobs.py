@@ -52,9 +52,10 @@ def _publish_view(spark: SparkSession, source_dir: str, name: str) -> None:
 def _top_report(spark: SparkSession, source_dir: str, name: str, report: DataFrame) -> DataFrame:
     """Publish a report of at most 50 rows, which is computed once."""
     _publish_view(spark, source_dir, name)
-    rows = spark.createDataFrame(report.collect(), report.schema)
-    refresh.store_counts(spark, REPORTS_DATABASE, {name: (rows.count(), refresh.first_rows(rows))})
-    return rows
+    rows = report.select("*", refresh.json_row(report).alias("_json")).collect()
+    refresh.store_counts(spark, REPORTS_DATABASE, {
+        name: (len(rows), [row["_json"] for row in rows[:refresh.PREVIEW_ROWS]])})
+    return spark.createDataFrame([tuple(row)[:-1] for row in rows], report.schema)
 
 
 def top_selling_items(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -110,7 +110,8 @@ def with_upstream(name: str) -> set[str]:
     return {name}.union(*map(with_upstream, UPSTREAM[name]))
 
 
-def _json_rows(df: DataFrame) -> Column:
+def json_row(df: DataFrame) -> Column:
+    """A row of ``df`` as a JSON object, nulls included."""
     return F.to_json(F.struct(*[F.col(f"`{c}`") for c in df.columns]),
                      {"ignoreNullFields": "false"})
 
@@ -129,8 +130,8 @@ def _preview_frame(name: str, df: DataFrame, n: int) -> DataFrame:
         top = df.orderBy(*order).limit(n)
         numbered = top.withColumn("row_no", F.row_number().over(Window.orderBy(*order)))
         return numbered.select(F.lit(name).alias("dataset"), F.col("row_no").cast("int"),
-                               _json_rows(df).alias("row_json"))
-    sample = df.limit(n).select(_json_rows(df).alias("row_json"))
+                               json_row(df).alias("row_json"))
+    sample = df.limit(n).select(json_row(df).alias("row_json"))
     return sample.select(F.lit(name).alias("dataset"),
                          F.row_number().over(Window.orderBy("row_json")).cast("int")
                          .alias("row_no"), "row_json")
@@ -180,7 +181,7 @@ def _measure(spark: SparkSession, database: str, dataset: Dataset,
     """
     if snapshot is not None:
         stored = spark.read.parquet(snapshot.location)
-        rows = stored.limit(preview_rows).select(_json_rows(stored)).collect() \
+        rows = stored.limit(preview_rows).select(json_row(stored)).collect() \
             if preview_rows else []
         return snapshot.row_count, [r[0] for r in rows]
     df = spark.table(qualified(database, dataset.name))
@@ -188,12 +189,12 @@ def _measure(spark: SparkSession, database: str, dataset: Dataset,
         df = df.persist(StorageLevel.MEMORY_AND_DISK)
         try:
             count = df.count()
-            rows = df.limit(preview_rows).select(_json_rows(df)).collect() if preview_rows else []
+            rows = df.limit(preview_rows).select(json_row(df)).collect() if preview_rows else []
         finally:
             df.unpersist()
         return count, [r[0] for r in rows]
     count = df.agg(F.count(F.lit(1))).first()[0]
-    rows = df.limit(preview_rows).select(_json_rows(df)).collect() if preview_rows else []
+    rows = df.limit(preview_rows).select(json_row(df)).collect() if preview_rows else []
     return count, [r[0] for r in rows]
 
 
@@ -279,7 +280,7 @@ def store_counts(spark: SparkSession, database: str, measured: dict[str, tuple[i
 
 def first_rows(df: DataFrame, rows: int = PREVIEW_ROWS) -> list[str]:
     """The first rows of a frame as JSON objects."""
-    return [r[0] for r in df.limit(rows).select(_json_rows(df)).collect()]
+    return [r[0] for r in df.limit(rows).select(json_row(df)).collect()]
 
 
 def load_table(df: DataFrame, database: str, name: str,
