@@ -16,6 +16,7 @@ from __future__ import annotations
 from collections import Counter
 from collections.abc import Iterator
 from functools import reduce
+from itertools import chain
 
 import numpy as np
 import pyarrow as pa
@@ -146,7 +147,14 @@ def find_test_phrases(documents: DataFrame, items: DataFrame, window_words: int
                               F.col(id_column).alias("id"), F.col(text_column).alias("text"))
     reach = window_words - 1
     counted, matches = None, []
-    for block in _item_blocks(items, item_column, item_text_column, block_words):
+    blocks = _item_blocks(items, item_column, item_text_column, block_words)
+    first_blocks = [next(blocks), *filter(None, [next(blocks, None)])]
+    if len(first_blocks) > 1:
+        # Row numbers depend on how a scan is split, so all blocks must read the same numbered rows.
+        path = scratch_path(spark, "numbered-documents")
+        source.write.parquet(path)
+        source = spark.read.parquet(path)
+    for block in chain(first_blocks, blocks):
         terms = {word: n for n, word in enumerate(
             sorted({word for _, found in block for word in found}), 1)}
         counts = _term_counts(source, "text", terms)
