@@ -1,7 +1,7 @@
 """Near-duplicate embeddings by collision counting on one-dimensional projections.
 
-Vectors are scaled to length 1 and projected onto many random orthogonal directions. A
-pair collides in a projection when its values lie within a window centred on the query.
+Vectors are scaled to length 1 and projected onto many random directions. Each projection is
+sorted, and a pair collides in it when one value lies within a window centred on the other.
 Pairs that collide in enough projections are verified by their exact cosine. Two unit
 vectors with cosine c are sqrt(2 - 2c) apart, which bounds their expected difference in
 every projection; window and count are calibrated from it so that a pair exactly at the
@@ -109,7 +109,12 @@ def compare_slices(rows: pa.Table, cosine: float) -> pa.Table:
     window, needed = window_and_count(vectors.shape[1], PROJECTIONS, cosine)
     collisions = np.zeros((cut, len(others)), np.uint8)
     for values in projected:
-        collisions += np.abs(values[:cut, None] - values[None, others]) <= window
+        by_value = values[others].argsort()
+        ordered = values[others[by_value]]
+        first = ordered.searchsorted(values[:cut] - window, "left")
+        last = ordered.searchsorted(values[:cut] + window, "right")
+        for counts, start, end in zip(collisions, first, last):
+            counts[by_value[start:end]] += 1
     if own:
         np.fill_diagonal(collisions, 0)
     passing = collisions >= max(1, needed)
