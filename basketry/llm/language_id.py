@@ -15,6 +15,7 @@ most one phrase early per ``SEGMENT`` characters, alike for every language.
 from __future__ import annotations
 
 import math
+import random
 from collections import Counter
 from collections.abc import Iterator
 from dataclasses import dataclass
@@ -27,17 +28,32 @@ from pyspark.sql import functions as F
 UNDETERMINED = "und"
 SEGMENT = 256
 BATCH_CHARS = 4_000_000
-MATCH_ENDED = np.uint32(1 << 31)
 SEPARATOR, UNSEEN_LETTER = 0, 1
+ROOM_PER_MOVE = 4
+NO_STATE = (1 << 32) - 1
+
+
+@dataclass
+class PackedAutomaton:
+    """All moves of an automaton in one array, whatever the size of its alphabet.
+
+    A state is a place in ``moves``; its move on a symbol stands that many places further on,
+    if the entry there names the state as its owner. An entry is the owner times 2^32 plus the
+    state reached.
+    """
+
+    moves: np.ndarray
+    start: int
+    restart: np.ndarray  # per symbol, the state reached from the start
 
 
 @dataclass
 class LanguageModel:
-    """Transition tables of one suffix automaton per language, over one alphabet."""
+    """One suffix automaton per language, over one alphabet."""
 
     languages: list[str]
     classes: np.ndarray  # class of every code point
-    tables: list[np.ndarray]
+    automata: list[PackedAutomaton]
     phrase_bits: np.ndarray  # cost of one phrase: log2 of the training length
 
 
@@ -72,6 +88,28 @@ def suffix_automaton(symbols: list[int]) -> list[dict[int, int]]:
     return moves
 
 
+def _pack(moves: list[dict[int, int]], alphabet: int) -> PackedAutomaton:
+    """Give every state a place of its own where its moves meet no others, largest states first."""
+    size = ROOM_PER_MOVE * (len(moves) + sum(map(len, moves)))
+    entries, taken = np.full(size + alphabet, NO_STATE << 32, np.uint64), bytearray(size + alphabet)
+    places, used, draw = [0] * len(moves), set(), random.Random(len(moves))
+    for state in sorted(range(len(moves)), key=lambda state: -len(moves[state])):
+        place = draw.randrange(size)
+        while place in used or any(taken[place + symbol] for symbol in moves[state]):
+            place = draw.randrange(size)
+        places[state] = place
+        used.add(place)
+        for symbol in moves[state]:
+            taken[place + symbol] = 1
+    for place, row in zip(places, moves):
+        for symbol, target in row.items():
+            entries[place + symbol] = (place << 32) + places[target]
+    restart = np.full(alphabet, places[0], np.uint32)
+    for symbol, target in moves[0].items():
+        restart[symbol] = places[target]
+    return PackedAutomaton(entries, places[0], restart)
+
+
 def _symbols(text: str, classes: np.ndarray) -> np.ndarray:
     """Classes of a text's characters, with runs of non-letters as one separator."""
     codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4")
@@ -80,32 +118,26 @@ def _symbols(text: str, classes: np.ndarray) -> np.ndarray:
     return symbols[~(gap & np.concatenate(([False], gap[:-1])))]
 
 
-def train(texts: dict[str, str], alphabet: int = 250) -> LanguageModel:
+def train(texts: dict[str, str]) -> LanguageModel:
     """A model from one training text per language.
 
-    Letters beyond the ``alphabet`` most frequent ones share the class of letters
-    never seen, which matches nothing.
+    Every letter of these texts has a class of its own; all others share one that matches nothing.
     """
     letters = Counter(c for text in texts.values() for c in text.lower() if c.isalpha())
-    classes = np.fromiter((chr(code).isalpha() for code in range(0x110000)), np.uint8, 0x110000)
-    for symbol, (letter, _) in enumerate(letters.most_common(alphabet), UNSEEN_LETTER + 1):
+    alphabet = len(letters) + UNSEEN_LETTER + 1
+    classes = np.fromiter((chr(code).isalpha() for code in range(0x110000)),
+                          np.min_scalar_type(alphabet), 0x110000)
+    for symbol, (letter, _) in enumerate(letters.most_common(), UNSEEN_LETTER + 1):
         classes[[ord(form) for form in {letter, letter.upper()} if len(form) == 1]] = symbol
-    width = min(len(letters), alphabet) + 2
-    languages, tables, bits = sorted(texts), [], []
+    languages, automata, bits = sorted(texts), [], []
     for language in languages:
         symbols = _symbols(texts[language], classes).tolist()
         # A letter without a class of its own must not match another one.
         moves = suffix_automaton([-n if s == UNSEEN_LETTER else s for n, s in enumerate(symbols)])
-        table = np.zeros((len(moves), width), np.uint32)
-        for state, row in enumerate(moves):
-            for symbol, target in row.items():
-                if symbol >= 0:
-                    table[state, symbol] = target * width
-        ended = table == 0
-        table = np.where(ended, table[0] | MATCH_ENDED, table)
-        tables.append(table.ravel())
+        automata.append(_pack([{symbol: target for symbol, target in row.items() if symbol >= 0}
+                               for row in moves], alphabet))
         bits.append(math.log2(len(symbols) + 2))
-    return LanguageModel(languages, classes, tables, np.array(bits))
+    return LanguageModel(languages, classes, automata, np.array(bits))
 
 
 def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "lang",
@@ -134,18 +166,19 @@ def fit(labelled: DataFrame, text_column: str = "text", language_column: str = "
     return train(texts)
 
 
-def _phrases(segments: np.ndarray, lengths: np.ndarray, table: np.ndarray) -> np.ndarray:
+def _phrases(segments: np.ndarray, lengths: np.ndarray, automaton: PackedAutomaton) -> np.ndarray:
     """Phrases of each segment: one column per segment, longest segments first."""
-    state = np.zeros(len(lengths), np.uint32)
-    phrases = np.zeros(len(lengths), np.uint32)
+    state = np.full(len(lengths), automaton.start, np.uint32)
+    phrases = np.ones(len(lengths), np.uint32)
     live = len(lengths)
     for place, symbols in enumerate(segments):
         while live and lengths[live - 1] <= place:
             live -= 1
-        reached = table[state[:live] + symbols[:live]]
-        phrases[:live] += reached >> 31
-        state[:live] = reached & ~MATCH_ENDED
-    return phrases + 1
+        entries = automaton.moves[state[:live] + symbols[:live]]
+        ended = entries >> np.uint64(32) != state[:live]
+        phrases[:live] += ended
+        state[:live] = np.where(ended, automaton.restart[symbols[:live]], entries.astype(np.uint32))
+    return phrases
 
 
 def _predict(texts: list[str], model: LanguageModel) -> tuple[list[str], list[float]]:
@@ -155,14 +188,14 @@ def _predict(texts: list[str], model: LanguageModel) -> tuple[list[str], list[fl
     owners = np.array([number for number, _ in pieces], np.int64)
     lengths = np.array([min(SEGMENT, len(parsed[n]) - start) for n, start in pieces], np.int64)
     order = np.argsort(-lengths, kind="stable")
-    grid = np.zeros((len(pieces), SEGMENT), np.uint8)
+    grid = np.zeros((len(pieces), SEGMENT), model.classes.dtype)
     for row, place in enumerate(order):
         number, start = pieces[place]
         grid[row, :lengths[place]] = parsed[number][start:start + SEGMENT]
     grid = np.ascontiguousarray(grid.T)
     costs = np.array([
-        np.bincount(owners[order], _phrases(grid, lengths[order], table), len(texts)) * bits
-        for table, bits in zip(model.tables, model.phrase_bits)])
+        np.bincount(owners[order], _phrases(grid, lengths[order], automaton), len(texts)) * bits
+        for automaton, bits in zip(model.automata, model.phrase_bits)])
     best = costs.argmin(axis=0)
     ranked = np.sort(costs, axis=0)
     margin = 1 - ranked[0] / np.maximum(ranked[1], 1e-9) if len(costs) > 1 else np.ones(len(texts))
