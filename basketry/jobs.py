@@ -15,7 +15,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from basketry.operators import cleaning
 from basketry.plans import approximate, baskets, models, nightly, quality, reach, refresh, reports
-from basketry.plans import restatement, sales
+from basketry.plans import products, restatement, sales
 from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
 from basketry.session import scratch_path
@@ -294,6 +294,12 @@ def distinct_customers_by_range(spark: SparkSession, source_dir: str) -> DataFra
     return reach.distinct_customers(spark, REACH_DATABASE)
 
 
+def product_master(spark: SparkSession, source_dir: str) -> DataFrame:
+    """One record per SKU, stored in table ``products`` for reports to join."""
+    return _store(products.product_master(read_export(spark, source_dir, "order_lines", every_column=True),
+                                          _orders(spark, source_dir)), "products")
+
+
 # Data quality.
 
 def data_quality_profile(spark: SparkSession, source_dir: str) -> DataFrame:
