@@ -477,53 +477,61 @@ def demand_forecast_by_category(spark: SparkSession, source_dir: str) -> DataFra
 
 
 # Streaming jobs. Each run reads the export as a file stream to the end
-# (``availableNow``), keeps its progress under a fresh folder in the shared
-# checkpoint folder, and returns the published result.
+# (``availableNow``) and returns the published result. Given a folder for
+# ``progress``, a job keeps its results and its place in the stream there, and
+# the next run with this folder reads only files that are new; without one, it
+# starts over in a fresh folder.
 
-def _stream_paths(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = scratch_path(spark, f"stream-{name}")
+def _stream_paths(spark: SparkSession, name: str, progress: str | None) -> tuple[str, str]:
+    root = f"{progress.rstrip('/')}/{name}" if progress else scratch_path(spark, f"stream-{name}")
     return f"{root}/output", f"{root}/checkpoint"
 
 
-def stream_orders_per_hour(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_paths(spark, "orders-per-hour")
+def stream_orders_per_hour(spark: SparkSession, source_dir: str,
+                           progress: str | None = None) -> DataFrame:
+    out, ck = _stream_paths(spark, "orders-per-hour", progress)
     stream_aggregates.start_orders_per_hour(
         read_stream_export(spark, source_dir, "order_headers"), out, ck).awaitTermination()
     return stream_aggregates.read_latest_snapshot(spark, out)
 
 
-def stream_orders_per_hour_watermarked(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_paths(spark, "orders-per-hour-watermarked")
+def stream_orders_per_hour_watermarked(spark: SparkSession, source_dir: str,
+                                       progress: str | None = None) -> DataFrame:
+    out, ck = _stream_paths(spark, "orders-per-hour-watermarked", progress)
     stream_aggregates.start_orders_per_hour_watermarked(
         read_stream_export(spark, source_dir, "order_headers"), out, ck).awaitTermination()
     return spark.read.parquet(out)
 
 
-def stream_dedup_order_rows(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_paths(spark, "dedup-order-rows")
+def stream_dedup_order_rows(spark: SparkSession, source_dir: str,
+                            progress: str | None = None) -> DataFrame:
+    out, ck = _stream_paths(spark, "dedup-order-rows", progress)
     stream_aggregates.start_dedup_order_rows(
         read_stream_export(spark, source_dir, "order_headers"), out, ck).awaitTermination()
     return spark.read.parquet(out)
 
 
-def stream_revenue_by_category(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_paths(spark, "revenue-by-category")
+def stream_revenue_by_category(spark: SparkSession, source_dir: str,
+                               progress: str | None = None) -> DataFrame:
+    out, ck = _stream_paths(spark, "revenue-by-category", progress)
     stream_aggregates.start_revenue_by_category(
         read_stream_export(spark, source_dir, "order_lines"), _orders(spark, source_dir),
         out, ck).awaitTermination()
     return stream_aggregates.read_latest_snapshot(spark, out)
 
 
-def stream_apply_order_updates(spark: SparkSession, source_dir: str) -> DataFrame:
-    table, ck = _stream_paths(spark, "apply-order-updates")
+def stream_apply_order_updates(spark: SparkSession, source_dir: str,
+                               progress: str | None = None) -> DataFrame:
+    table, ck = _stream_paths(spark, "apply-order-updates", progress)
     stream_updates.initialise_orders_table(_orders(spark, source_dir), table)
     stream_updates.start_apply_order_updates(
         read_stream_export(spark, source_dir, "order_updates"), table, ck).awaitTermination()
     return stream_updates.read_orders_table(spark, table)
 
 
-def stream_ingest_landing_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    out, ck = _stream_paths(spark, "ingest-landing-files")
+def stream_ingest_landing_files(spark: SparkSession, source_dir: str,
+                                progress: str | None = None) -> DataFrame:
+    out, ck = _stream_paths(spark, "ingest-landing-files", progress)
     stream_landing.start_landing_ingest(
         read_stream_export(spark, source_dir, "landing_files"), out, ck).awaitTermination()
     return stream_landing.read_loaded_items(spark, out)

@@ -29,6 +29,7 @@ from pyspark.sql.streaming import StreamingQuery
 from basketry.functions.columns import line_revenue, utc_hour_start
 from basketry.operators.cleaning import active_orders
 from basketry.operators.joins import active_line_pairs
+from basketry.streaming.folders import complete_folders
 
 
 def hourly_orders(orders: DataFrame) -> DataFrame:
@@ -47,12 +48,7 @@ def _snapshot_writer(output_path: str):
 
 def read_latest_snapshot(spark: SparkSession, output_path: str) -> DataFrame:
     """The newest complete snapshot written by a complete-mode stream."""
-    jvm = spark.sparkContext._jvm
-    root = jvm.org.apache.hadoop.fs.Path(output_path)
-    fs = root.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    done = [s.getPath().getName() for s in fs.listStatus(root)
-            if s.isDirectory() and fs.exists(jvm.org.apache.hadoop.fs.Path(
-                s.getPath(), "_SUCCESS"))]
+    done = complete_folders(spark, output_path)
     if not done:
         raise FileNotFoundError(f"no complete snapshot under {output_path}")
     return spark.read.parquet(f"{output_path}/{max(done)}")

@@ -1,108 +1,70 @@
 """Applying the order change feed continuously to the orders table.
 
-The orders table is stored as Parquet partitioned by ``_bucket``, a hash
-of the order id. Every micro-batch:
-
-1. keeps the last change per order id in the batch (largest
-   ``change_seq``; repeated deliveries of one change collapse);
-2. reads only the buckets those ids fall in (partition pruning);
-3. applies a change only when its ``change_seq`` is larger than the one
-   stored with the order, so replays and late, older changes are no-ops;
-   deleted orders stay as tombstones holding their ``change_seq``, so an
-   older upsert arriving later cannot bring them back;
-4. rewrites just those buckets with dynamic partition overwrite.
-
-Because step 3 is idempotent, re-running a batch after a crash (Spark
-replays the last uncommitted batch from the checkpoint) leaves the table
-as one clean run would. The merged rows are checkpointed before the write,
-so the write never reads the files it replaces.
+No stored file is ever changed, so a run may stop at any point without losing an order:
+
+- ``start/``: the orders before the first change;
+- ``changes/``: per micro-batch, the last change of every order in it;
+- ``merged/``: now and then, the last change of every order in all batches so far, so that
+  readers need not open every batch.
+
+Readers merge the starting orders with the change that has the largest ``change_seq``. Repeated
+and late changes, and batches written twice after a restart, therefore make no difference. An
+order deleted by a change stays in ``merged/`` with it, so an older change cannot bring it back.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from basketry.operators.versions import ORDER_COLUMNS, last_change_per_order, \
+from basketry.operators.versions import ORDER_COLUMNS, apply_changes, last_change_per_order, \
     latest_order_versions
+from basketry.streaming.folders import complete_folders, new_folder
 
-DEFAULT_BUCKETS = 64
-STATE_COLUMNS = ("_change_seq", "_deleted", "_bucket")
-
-
-def _bucket(col: str, buckets: int):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(buckets)).cast("int")
-
-
-def _write_buckets(df: DataFrame, table_path: str) -> None:
-    (df.write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-       .partitionBy("_bucket").parquet(table_path))
-
-
-def initialise_orders_table(orders: DataFrame, table_path: str,
-                            buckets: int = DEFAULT_BUCKETS) -> None:
-    """Write the current version of every order as the starting table."""
-    current = latest_order_versions(orders)
-    _write_buckets(current.withColumn("_change_seq", F.lit(None).cast("bigint"))
-                          .withColumn("_deleted", F.lit(False))
-                          .withColumn("_bucket", _bucket("id", buckets)), table_path)
+MERGE_EVERY = 50
 
 
-def merge_changes(current: DataFrame, changes: DataFrame) -> DataFrame:
-    """Apply the last change per id to ``current`` rows (with state columns)."""
-    last = last_change_per_order(changes).select(
-        F.col("id").alias("_cid"), F.col("change_seq").alias("_seq"),
-        F.col("change_type").alias("_type"), F.col("customer__id").alias("_customer"),
-        F.col("total_price_usd").alias("_total"), F.col("cancelled_at").alias("_cancelled"),
-        F.col("updated_at").alias("_updated"))
-    joined = current.join(last, current["id"] == last["_cid"], "full_outer")
-    newer = F.col("_cid").isNotNull() & (F.col("_change_seq").isNull()
-                                        | (F.col("_seq") > F.col("_change_seq")))
+def initialise_orders_table(orders: DataFrame, table_path: str) -> None:
+    """Write the current version of every order as the starting table, unless there is one."""
+    if not complete_folders(orders.sparkSession, f"{table_path}/start"):
+        latest_order_versions(orders).write.parquet(new_folder(f"{table_path}/start", 0))
 
-    def pick(change: str, kept: str):
-        return F.when(newer, F.col(change)).otherwise(F.col(kept))
 
-    return joined.select(
-        F.coalesce(F.col("id"), F.col("_cid")).alias("id"),
-        pick("_customer", "customer__id").alias("customer__id"),
-        pick("_total", "total_price_usd").alias("total_price_usd"),
-        pick("_cancelled", "cancelled_at").alias("cancelled_at"),
-        "created_at",
-        pick("_updated", "updated_at").alias("updated_at"),
-        "source_name", "note",
-        pick("_seq", "_change_seq").alias("_change_seq"),
-        F.when(newer, F.col("_type") == F.lit("delete"))
-         .otherwise(F.coalesce(F.col("_deleted"), F.lit(False))).alias("_deleted"))
+def _stored_changes(spark: SparkSession, table_path: str) -> DataFrame | None:
+    """The changes that count: those merged last, and all batches after them."""
+    merged = complete_folders(spark, f"{table_path}/merged")[-1:]
+    through = merged[0].split("-")[0] if merged else ""
+    later = [name for name in complete_folders(spark, f"{table_path}/changes")
+             if name.split("-")[0] > through]
+    paths = [f"{table_path}/merged/{name}" for name in merged] + [
+        f"{table_path}/changes/{name}" for name in later]
+    return reduce(DataFrame.unionByName, map(spark.read.parquet, paths)) if paths else None
 
 
-def _apply_batch(table_path: str, buckets: int):
+def apply_batch(table_path: str, merge_every: int = MERGE_EVERY):
+    """A function that stores one micro-batch of changes, given the batch and its number."""
     def apply(batch: DataFrame, batch_id: int) -> None:
-        spark = batch.sparkSession
-        changes = batch.filter(F.col("id").isNotNull()) \
-                       .withColumn("_bucket", _bucket("id", buckets))
-        changes = changes.checkpoint(eager=True)
-        touched = [r[0] for r in changes.select("_bucket").distinct().collect()]
-        if not touched:
-            return
-        current = spark.read.parquet(table_path).filter(F.col("_bucket").isin(touched))
-        merged = merge_changes(current.drop("_bucket"), changes.drop("_bucket"))
-        merged = merged.withColumn("_bucket", _bucket("id", buckets)).checkpoint(eager=True)
-        _write_buckets(merged, table_path)
+        last_change_per_order(batch).write.parquet(new_folder(f"{table_path}/changes", batch_id))
+        if (batch_id + 1) % merge_every == 0:
+            changes = last_change_per_order(_stored_changes(batch.sparkSession, table_path))
+            changes.write.parquet(new_folder(f"{table_path}/merged", batch_id))
     return apply
 
 
 def start_apply_order_updates(updates_stream: DataFrame, table_path: str, checkpoint_path: str,
-                              buckets: int = DEFAULT_BUCKETS,
+                              merge_every: int = MERGE_EVERY,
                               trigger: dict | None = None) -> StreamingQuery:
-    """Merge each micro-batch of changes into the bucketed orders table."""
+    """Add each micro-batch of changes to the orders table at ``table_path``."""
     return (updates_stream.writeStream.queryName("apply_order_updates")
             .option("checkpointLocation", checkpoint_path)
             .trigger(**(trigger or {"availableNow": True}))
-            .foreachBatch(_apply_batch(table_path, buckets)).start())
+            .foreachBatch(apply_batch(table_path, merge_every)).start())
 
 
 def read_orders_table(spark: SparkSession, table_path: str) -> DataFrame:
-    """The merged orders: live rows only, without the bookkeeping columns."""
-    return (spark.read.parquet(table_path).filter(~F.col("_deleted"))
-                 .select(*ORDER_COLUMNS))
+    """The orders with all stored changes applied."""
+    start = spark.read.parquet(f"{table_path}/start/{complete_folders(spark, f'{table_path}/start')[0]}")
+    changes = _stored_changes(spark, table_path)
+    return (start if changes is None else apply_changes(start, changes)).select(*ORDER_COLUMNS)

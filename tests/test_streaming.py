@@ -8,6 +8,7 @@ import tempfile
 import pyarrow.parquet as pq
 import pytest
 
+from basketry import jobs
 from basketry.operators.versions import ORDER_COLUMNS
 from basketry.plans import orders as order_plans
 from basketry.sources import landing
@@ -112,10 +113,10 @@ def test_apply_updates_stream(spark, odd_dir, paths):
     out, ck = paths
     root = _split(odd_dir, "order_updates", 6)
     orders = read_export(spark, odd_dir, "order_headers")
-    updates.initialise_orders_table(orders, out, buckets=8)
+    updates.initialise_orders_table(orders, out)
     _run_twice(lambda: updates.start_apply_order_updates(
         read_stream_export(spark, root, "order_updates", max_files_per_trigger=1), out, ck,
-        buckets=8), root, "order_updates", 3)
+        merge_every=2), root, "order_updates", 3)
     assert_same_rows(updates.read_orders_table(spark, out), duck(odd_dir),
                      order_plans.APPLY_ORDER_UPDATES_SQL)
 
@@ -124,8 +125,8 @@ def test_apply_updates_replay_is_a_no_op(spark, odd_dir, tmp_path):
     orders = read_export(spark, odd_dir, "order_headers")
     changes = read_export(spark, odd_dir, "order_updates")
     table = str(tmp_path / "orders")
-    updates.initialise_orders_table(orders, table, buckets=4)
-    apply = updates._apply_batch(table, 4)
+    updates.initialise_orders_table(orders, table)
+    apply = updates.apply_batch(table, merge_every=2)
     apply(changes, 0)
     first = sorted(tuple(r) for r in updates.read_orders_table(spark, table).collect())
     apply(changes, 0)
@@ -136,6 +137,37 @@ def test_apply_updates_replay_is_a_no_op(spark, odd_dir, tmp_path):
     assert sorted(tuple(r) for r in batch.collect()) == first
 
 
+def test_a_stopped_write_loses_no_order(spark, odd_dir, tmp_path, monkeypatch):
+    orders, changes = (read_export(spark, odd_dir, name) for name in ("order_headers", "order_updates"))
+    table = str(tmp_path / "orders")
+    updates.initialise_orders_table(orders, table)
+    early, late = changes.filter("change_seq % 2 = 0"), changes.filter("change_seq % 2 = 1")
+    apply = updates.apply_batch(table, merge_every=2)
+    apply(late, 0)
+    before = sorted(map(str, updates.read_orders_table(spark, table).collect()))
+    # Files of a second batch that never ended: its write left no mark of success.
+    early.write.parquet(f"{table}/changes/000000000001-stopped")
+    os.remove(f"{table}/changes/000000000001-stopped/_SUCCESS")
+    assert sorted(map(str, updates.read_orders_table(spark, table).collect())) == before
+    apply(early, 1)
+    assert_same_rows(updates.read_orders_table(spark, table), duck(odd_dir),
+                     order_plans.APPLY_ORDER_UPDATES_SQL)
+
+
+def test_jobs_go_on_where_they_stopped(spark, odd_dir, tmp_path):
+    root, progress = _split(odd_dir, "order_updates", 4), str(tmp_path / "progress")
+    os.symlink(os.path.join(odd_dir, "order_headers.parquet"), os.path.join(root, "order_headers.parquet"))
+    later = _hide_after(root, "order_updates", 3)
+    jobs.stream_apply_order_updates(spark, root, progress)
+    _deliver(root, "order_updates", later)
+    assert_same_rows(jobs.stream_apply_order_updates(spark, root, progress), duck(odd_dir),
+                     order_plans.APPLY_ORDER_UPDATES_SQL)
+    stored = f"{progress}/apply-order-updates/output/changes"
+    first, second = (spark.read.parquet(f"{stored}/{name}") for name in sorted(os.listdir(stored)))
+    new = spark.read.parquet(os.path.join(root, "order_updates.parquet", later[0]))
+    assert second.count() == new.filter("id is not null").select("id").distinct().count() < first.count()
+
+
 def test_landing_stream_loads_each_file_once(spark, odd_dir, paths):
     out, ck = paths
     root = _split(odd_dir, "landing_files", 5, sort_by="line_no")  # every file is split
