@@ -236,4 +236,5 @@ def predict(text: Column, model: LanguageModel) -> Column:
                 ["language", "score"])
             pa.default_memory_pool().release_unused()
 
-    return predicted(text)
+    # Otherwise a filter on the result would run the model a second time.
+    return predicted.asNondeterministic()(text)
