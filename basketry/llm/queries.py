@@ -9,6 +9,7 @@ token lists are given as SHA-256 digests.
 from __future__ import annotations
 
 import os
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -60,10 +61,14 @@ def span_list(spans: Column) -> Column:
         ":", span["kind"], span["start"], span["end"])), ",")
 
 
-def span_summary(documents: DataFrame, kinds: tuple[str, ...]) -> DataFrame:
-    """Per document: a count for each base kind, a digest of their spans, and all spans."""
+def span_summary(documents: DataFrame, kinds: tuple[str, ...],
+                 by_pattern: Callable[[Column], Column] = lambda span: F.lit(True)) -> DataFrame:
+    """Per document: a count for each base kind, a digest of their spans, and all spans.
+
+    Counts and digest cover only spans for which ``by_pattern`` holds.
+    """
     def spans_of(*wanted: str) -> Column:
-        return F.filter("found", lambda span: span["kind"].isin(*wanted))
+        return F.filter("found", lambda span: span["kind"].isin(*wanted) & by_pattern(span))
 
     return documents.select(
         "doc_id", *[F.size(spans_of(kind)).cast("long").alias(f"n_{kind}") for kind in kinds],
@@ -107,7 +112,7 @@ def personal_data(spark: SparkSession, source_dir: str) -> DataFrame:
     field = personal_data_field.fit(documents)
     return span_summary(documents.select(
         "doc_id", personal_data_field.personal_data_spans(F.col("text"), field).alias("found")),
-        personal_data_field.KINDS)
+        personal_data_field.KINDS, by_pattern=lambda span: ~span["inferred"])
 
 
 def embedding_groups(spark: SparkSession, source_dir: str) -> DataFrame:
