@@ -19,7 +19,7 @@ from basketry.plans import products, restatement, sales
 from basketry.plans import customers as customers_plans
 from basketry.plans import orders as orders_plans
 from basketry.session import scratch_path
-from basketry.sources import catalog, landing
+from basketry.sources import catalog, commits, landing
 from basketry.sources.exports import export_path, read_export, read_stream_export
 from basketry.streaming import aggregates as stream_aggregates
 from basketry.streaming import landing as stream_landing
@@ -325,6 +325,7 @@ REPORTS_DATABASE = "shop_runs"
 
 # Databases whose tables change together, by commits.
 NIGHTLY_DATABASE = "shop_nightly"
+LANDING_DATABASE = "shop_landing"
 TOTALS_DATABASE = "shop_totals"
 REACH_DATABASE = "shop_reach"
 
@@ -414,8 +415,12 @@ def _landing(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def ingest_items_from_landing(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The rows of all landed files; ``nightly_refresh`` appends those of new files to the items."""
-    return landing.parsed_items(_landing(spark, source_dir))
+    """Add the rows of all landed files to the exported items; returns the added rows.
+
+    Lines that cannot be loaded go to ``quarantined_lines`` in the same database.
+    """
+    commits.commit(spark, LANDING_DATABASE, begin=nightly.growing_tables(spark, _items(spark, source_dir)))
+    return nightly.load_landed_files(spark, _landing(spark, source_dir), LANDING_DATABASE)
 
 
 def quarantine_bad_landing_rows(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -100,3 +100,18 @@ def test_job_returns_revenue_in_order(spark, small_dir):
     revenue = [row["total_revenue"] for row in jobs.nightly_refresh(spark, small_dir).collect()]
     known = [value for value in revenue if value is not None]
     assert known == sorted(known, reverse=True) and revenue[:len(known)] == known
+
+
+def test_landed_rows_join_the_stored_items_once(spark, small_dir, inputs):
+    lines = inputs["landing_files"]
+    added = jobs.ingest_items_from_landing(spark, small_dir)
+    assert sorted(map(repr, added.collect())) == sorted(map(repr, landing.parsed_items(lines).collect()))
+    assert added.count() > 0
+
+    def stored():
+        return [spark.table(f"{jobs.LANDING_DATABASE}.{name}").count() for name in ("items", "quarantined_lines")]
+
+    want = [inputs["order_lines"].count() + added.count(), landing.quarantined_lines(lines).count()]
+    assert stored() == want
+    assert nightly.load_landed_files(spark, lines, jobs.LANDING_DATABASE).count() == 0
+    assert stored() == want

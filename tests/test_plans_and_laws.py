@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from basketry import jobs
 from basketry.operators import cleaning
 from basketry.plans import reports, sales
+from basketry.sources import landing
 from basketry.sources.exports import read_export
 
 
@@ -32,10 +33,14 @@ def test_top_reports_use_bounded_top_k(spark, mid_dir, job):
     assert "TakeOrderedAndProject" in plan
 
 
+def parsed_landing_files(spark, source_dir):
+    return landing.parsed_items(read_export(spark, source_dir, "landing_files"))
+
+
 @pytest.mark.parametrize("job", [jobs.top_selling_items, jobs.most_purchased_customers,
                                  jobs.total_revenue_by_category, jobs.daily_revenue,
                                  jobs.running_spend_per_customer, jobs.revenue_by_country,
-                                 jobs.ingest_items_from_landing, jobs.latest_order_versions])
+                                 parsed_landing_files, jobs.latest_order_versions])
 def test_no_python_udf_or_cartesian_product(spark, mid_dir, job):
     plan = _plan(_computed(spark, mid_dir, job))
     for forbidden in ("BatchEvalPython", "ArrowEvalPython", "CartesianProduct",
