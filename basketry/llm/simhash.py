@@ -13,7 +13,8 @@ values differ by at most one bit, the home anchor of one is among the anchors
 of the other, so comparing per anchor finds every link.
 
 Equal fingerprints are reduced to one row before any comparison, so a group of
-copies of any size costs one row.
+copies of any size costs one row. Tables of fingerprints grow with the documents,
+so they are merged, never broadcast through the driver.
 """
 
 from __future__ import annotations
@@ -100,7 +101,7 @@ def linked_fingerprints(fingerprints: DataFrame, max_bits: int = 3) -> DataFrame
     homes = parts.select(F.col("fingerprint").alias("x"), "part", home.alias("anchor"))
     visits = parts.select(F.col("fingerprint").alias("y"), "part", F.explode(near).alias("anchor"))
     differing = F.bit_count(F.col("x").bitwiseXOR(F.col("y")))
-    return (homes.join(visits, ["part", "anchor"])
+    return (homes.join(visits.hint("merge"), ["part", "anchor"])
                  .filter((F.col("x") != F.col("y")) & (differing <= max_bits))
                  .select(F.least("x", "y").alias("a"), F.greatest("x", "y").alias("b"))
                  .distinct())
@@ -124,9 +125,9 @@ def near_duplicate_groups(documents: DataFrame, shingle_words: int = 3, max_bits
     ends = links.select(F.explode(F.array("a", "b")).alias("node"), F.col("a").alias("value"))
     labels = min_label_components(ends, ends)
     group = F.coalesce("component", "fingerprint").alias("group")
-    grouped = copies.join(labels, copies["fingerprint"] == labels["node"], "left").select(
+    grouped = copies.join(labels.hint("merge"), copies["fingerprint"] == labels["node"], "left").select(
         "fingerprint", "first", group)
     smallest = grouped.groupBy("group").agg(F.min("first").alias("component_id"))
-    named = grouped.join(smallest, "group").select("fingerprint", "component_id")
-    return prints.join(named, "fingerprint").select(
+    named = grouped.join(smallest.hint("merge"), "group").select("fingerprint", "component_id")
+    return prints.join(named.hint("merge"), "fingerprint").select(
         F.col("id").alias(id_column), "fingerprint", "component_id")

@@ -16,7 +16,9 @@ log2(d) rounds instead of d.
 
 Every step is a grouped ``min`` (combined map-side, so an address shared
 by very many ids is reduced inside each task first) or an equi-join on one
-key (a hot key there is split by adaptive skew handling).
+key (a hot key there is split by adaptive skew handling). The joins are
+sort-merge joins by hint: broadcasting the labels would put a copy of them
+into the driver's memory several times a round.
 The label table is checkpointed every round into the session's shared
 checkpoint folder, which keeps the plan from growing with the number of
 rounds and lets a lost executor recompute only the current round.
@@ -45,17 +47,17 @@ def min_label_components(nodes: DataFrame, edges: DataFrame, node: str = "node",
                    .withColumn("label", F.col("n")))
     labels = labels.checkpoint(eager=True)
     while True:
-        value_labels = (links.join(labels, "n")
+        value_labels = (links.join(labels.hint("merge"), "n")
                              .groupBy("v").agg(F.min("label").alias("vlabel")))
-        offered = (links.join(value_labels, "v")
+        offered = (links.join(value_labels.hint("merge"), "v")
                         .groupBy("n").agg(F.min("vlabel").alias("offer")))
-        stepped = (labels.join(offered, "n", "left")
+        stepped = (labels.join(offered.hint("merge"), "n", "left")
                          .select("n", F.col("label").alias("_old"),
                                  F.least(F.col("label"), F.coalesce(F.col("offer"), F.col("label")))
                                  .alias("label")))
         stepped = stepped.checkpoint(eager=True)
         targets = stepped.select(F.col("n").alias("_target"), F.col("label").alias("_jump"))
-        jumped = stepped.join(targets, stepped["label"] == targets["_target"], "left")
+        jumped = stepped.join(targets.hint("merge"), stepped["label"] == targets["_target"], "left")
         updated = jumped.select(
             "n", F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label"))).alias("label"),
             (F.least(F.col("label"), F.coalesce(F.col("_jump"), F.col("label")))

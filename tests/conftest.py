@@ -55,3 +55,19 @@ def mid_dir():
 @pytest.fixture(scope="session")
 def odd_dir():
     return os.path.join(os.environ["TEST_DATA_DIR"], "odd")
+
+
+@pytest.fixture
+def checkpointed_plans(spark, monkeypatch):
+    """The plans, as they ran, of all tables that are checkpointed during a test."""
+    plans = []
+    frame = type(spark.range(1))
+    checkpoint = frame.checkpoint
+
+    def recorded(self, *args, **kwargs):
+        stored = checkpoint(self, *args, **kwargs)
+        plans.append(self._jdf.queryExecution().executedPlan().toString())
+        return stored
+
+    monkeypatch.setattr(frame, "checkpoint", recorded)
+    return plans
