@@ -47,7 +47,7 @@ def keep_one_of_near_duplicates(spark: SparkSession, docs: DataFrame, source_dir
         queries.SIMHASH_MAX_BITS, id_column="rank")
     first = [F.col(f"rank.{name}") == F.col(f"component_id.{name}") for name in ROW_KEY]
     kept = groups.filter(first[0] & first[1]).select("rank.*").select(ROW_KEY)
-    return keyed.join(kept, ROW_KEY, "left_semi").select(docs.columns)
+    return keyed.join(kept.hint("merge"), ROW_KEY, "left_semi").select(docs.columns)
 
 
 def drop_benchmark_leaks(spark: SparkSession, docs: DataFrame, source_dir: str) -> DataFrame:

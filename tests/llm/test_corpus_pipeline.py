@@ -42,6 +42,12 @@ def test_one_row_of_each_near_duplicate_group_stays(spark, work_dir):
         (copied, 3), (single, None), (other, 3)]
 
 
+def test_rows_to_keep_do_not_pass_through_the_driver(spark, work_dir):
+    docs = stored(spark, work_dir, [(n, f"text number {n}", "en", "a", 1) for n in range(9)])
+    kept = corpus_pipeline.keep_one_of_near_duplicates(spark, docs, "")
+    assert "Broadcast" not in kept._jdf.queryExecution().executedPlan().toString()
+
+
 def test_benchmark_leaks_go_by_row(spark, work_dir):
     passage = " ".join(f"item{n}" for n in range(12))
     source_dir = tempfile.mkdtemp(dir=work_dir)
