@@ -15,12 +15,15 @@ from basketry.sources import catalog
 ARRANGED_BY = {"customers": "id", "orders": "id", "items": "order_id"}
 
 
-def arrange_tables(spark: SparkSession, database: str, buckets: int = 64) -> DataFrame:
+def arrange_tables(spark: SparkSession, database: str, buckets: int | None = None) -> DataFrame:
     """Rewrite the tables in ``buckets`` buckets and remove superseded copies; no row changes.
 
-    A bucket should hold a few hundred MB. Returns each table's rows and distinct keys. Each
-    table is switched to its new copy once that is complete, so a stopped run loses nothing.
+    One task sorts a bucket, so by default their number grows with the largest table. Returns
+    each table's rows and distinct keys. Each table is switched to its new copy once that is
+    complete, so a stopped run loses nothing.
     """
+    buckets = buckets or catalog.buckets_for(
+        *[spark.table(catalog.qualified(database, name)) for name in ARRANGED_BY])
     counted = []
     for name, key in ARRANGED_BY.items():
         rows = spark.table(catalog.qualified(database, name))

@@ -120,3 +120,10 @@ def test_arranged_tables_join_without_exchange(spark, odd_dir, no_broadcast):
     catalog.replace_table(read_export(spark, odd_dir, "order_lines"), "arranged", "items")
     assert spark.table("arranged.items").filter("order_id is not null").groupBy("order_id").count().count() == \
         read_export(spark, odd_dir, "order_lines").select("order_id").dropna().distinct().count()
+
+
+def test_buckets_grow_with_the_tables(spark, odd_dir, monkeypatch):
+    small, large = (read_export(spark, odd_dir, name) for name in ("shoppers", "order_lines"))
+    assert catalog.buckets_for(small, large) == 8
+    monkeypatch.setattr(catalog, "BUCKET_BYTES", 100)
+    assert catalog.buckets_for(small, large) >= catalog.buckets_for(large) > 8
