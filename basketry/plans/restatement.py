@@ -17,7 +17,8 @@ from pyspark.sql import functions as F
 from basketry.functions.columns import line_revenue
 from basketry.operators import versions
 from basketry.plans.orders import APPLY_ORDER_UPDATES_SQL, LATEST_ORDER_VERSIONS_SQL
-from basketry.sources import commits
+from basketry.session import scratch_path
+from basketry.sources import catalog, commits
 from basketry.sources.catalog import qualified
 
 SUMS = ("revenue", "priced_lines", "lines")
@@ -39,12 +40,27 @@ def _totals(sums: DataFrame, name: str) -> DataFrame:
         "sku", F.when(F.col("priced_lines") > 0, F.col("revenue")).alias(name))
 
 
+def arrange_lines(spark: SparkSession, items: DataFrame, database: str) -> DataFrame:
+    """Store what the totals need of each order line, in buckets by order id.
+
+    The lines are moved once here. Each later join on the order id moves the orders only, as long
+    as there are no fewer buckets than shuffle partitions.
+    """
+    lines = items.select("order_id", "sku", "price", "quantity").filter("order_id IS NOT NULL")
+    buckets = max(catalog.buckets_for(items), int(spark.conf.get("spark.sql.shuffle.partitions")))
+    stored = catalog.write_snapshot(lines, database, "lines_by_order", "order_id", buckets)
+    catalog.point_table(spark, database, "lines_by_order", stored.location, "order_id", buckets)
+    return spark.table(qualified(database, "lines_by_order"))
+
+
 def start_totals(spark: SparkSession, items: DataFrame, orders: DataFrame, database: str) -> None:
     """Store the totals over the current version of every order, before any change."""
-    states = versions.latest_order_versions(orders).select(
+    states = versions.latest_order_versions(orders, ("id", "cancelled_at")).select(
         "id", F.lit(None).cast("long").alias("change_seq"), F.col("cancelled_at").isNull().alias("counts"))
     counting = states.filter("counts").select(F.col("id").alias("order_id"))
-    sums = _sums(items.join(counting, "order_id"))
+    path = scratch_path(spark, "sku-totals")
+    _sums(items.join(counting, "order_id")).write.parquet(path)
+    sums = spark.read.parquet(path)
     commits.commit(spark, database, replace={"sku_totals": sums, "sku_totals_before": sums},
                    begin={"order_states": states})
 

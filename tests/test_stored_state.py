@@ -127,3 +127,12 @@ def test_buckets_grow_with_the_tables(spark, odd_dir, monkeypatch):
     assert catalog.buckets_for(small, large) == 8
     monkeypatch.setattr(catalog, "BUCKET_BYTES", 100)
     assert catalog.buckets_for(small, large) >= catalog.buckets_for(large) > 8
+
+
+def test_corrections_do_not_move_the_order_lines(spark, odd_dir, no_broadcast):
+    items, orders = (read_export(spark, odd_dir, name) for name in ("order_lines", "order_headers"))
+    lines = restatement.arrange_lines(spark, items, "arranged_totals")
+    assert lines.count() == items.filter("order_id is not null").count()
+    changed = orders.groupBy(F.col("id").alias("order_id")).agg(F.max("updated_at"))
+    plan = lines.join(changed, "order_id")._jdf.queryExecution().executedPlan().toString()
+    assert plan.count("Exchange hashpartitioning") == 1
