@@ -82,3 +82,10 @@ def test_forecast_follows_a_linear_trend(spark):
     assert got["A"]["forecast_month"] == dt.date(2024, 4, 1)
     assert got["B"]["forecast_units"] >= 0.0
     assert got["B"]["months_used"] == 3
+
+
+def test_features_are_dealt_to_more_tasks_as_orders_grow(spark, monkeypatch):
+    features = spark.range(1000, numPartitions=1).withColumnRenamed("id", "order_id")
+    assert models.in_small_parts(features, 1000).rdd.getNumPartitions() == 1
+    monkeypatch.setattr(models, "ORDERS_PER_TASK", 100)
+    assert models.in_small_parts(features, 1000).rdd.getNumPartitions() == 10
