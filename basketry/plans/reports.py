@@ -104,6 +104,13 @@ def sku_revenue(items: DataFrame, orders: DataFrame) -> DataFrame:
                  .agg(F.sum(line_revenue()).alias("total_revenue")))
 
 
+def item_reports(sales: DataFrame) -> dict[str, DataFrame]:
+    """``top_selling_items`` and ``total_revenue_by_category`` from the rows of ``item_sales``."""
+    by_sku = sales.groupBy("SKU").agg(F.sum("total_revenue").alias("total_revenue"))
+    return {"top_selling_items": top_k(sales, TOP_K, item_order()),
+            "total_revenue_by_category": by_sku.orderBy(*category_order())}
+
+
 def top_selling_items(items: DataFrame, orders: DataFrame, k: int = TOP_K) -> DataFrame:
     """The ``k`` (name, SKU) pairs with most revenue, revenue descending."""
     return top_k(item_sales(items, orders), k, item_order())

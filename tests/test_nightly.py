@@ -115,3 +115,13 @@ def test_landed_rows_join_the_stored_items_once(spark, small_dir, inputs):
     assert stored() == want
     assert nightly.load_landed_files(spark, lines, jobs.LANDING_DATABASE).count() == 0
     assert stored() == want
+
+
+def test_item_reports_of_a_refresh_share_one_join(spark, inputs):
+    start(spark, inputs, "nightly_reports")
+    found = run(spark, inputs, "nightly_reports").reports
+    assert set(found) == {"top_selling_items", "total_revenue_by_category"}
+    for name, report in found.items():
+        assert "Join" not in report._jdf.queryExecution().executedPlan().toString()
+        view = spark.table(f"nightly_reports.{name}")
+        assert report.dtypes == view.dtypes and report.collect() == view.collect()
