@@ -72,6 +72,13 @@ def load_landed_files(spark: SparkSession, landed_lines: DataFrame, database: st
     return items
 
 
+def _stored(rows: DataFrame, purpose: str) -> DataFrame:
+    """The same rows, read from a folder they are written to; Spark then knows how small they are."""
+    path = scratch_path(rows.sparkSession, purpose)
+    rows.write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+
 def _new_changes(updates: DataFrame, applied: DataFrame) -> DataFrame:
     """The changes that come after the last one applied to their order."""
     known = applied.select(F.col("id").alias("_id"), F.col("change_seq").alias("_applied"))
@@ -93,14 +100,15 @@ def nightly_refresh(spark: SparkSession, landed_lines: DataFrame, updates: DataF
         return spark.table(qualified(database, name))
 
     _, added = _read_new_files(spark, landed_lines, database)
-    last = versions.last_change_per_order(_new_changes(updates, table("applied_changes")))
+    last = _stored(versions.last_change_per_order(_new_changes(updates, table("applied_changes"))),
+                   "last-changes")
+    deleted = _stored(last.filter("change_type = 'delete'").select("id"), "deleted-orders")
     removed = table("removed_orders")
     named = last.select("id")
-    current = versions.latest_order_versions(
-        table("orders").unionByName(removed.join(named, "id", "left_semi")))
-    orders = versions.apply_changes(current, last)
+    known = table("orders").unionByName(removed.join(named, "id", "left_semi"))
+    orders = versions.apply_changes(versions.latest_order_versions(known), last)
     removed = removed.join(named, "id", "left_anti").unionByName(
-        current.join(last.filter("change_type = 'delete'").select("id"), "id", "left_semi"),
+        versions.latest_order_versions(known.join(deleted, "id", "left_semi")),
         allowMissingColumns=True)
     applied = (table("applied_changes").unionByName(last.select("id", "change_seq"))
                .groupBy("id").agg(F.max("change_seq").alias("change_seq")))

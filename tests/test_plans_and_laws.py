@@ -8,7 +8,7 @@ import pytest
 from pyspark.sql import functions as F
 
 from basketry import jobs
-from basketry.operators import cleaning
+from basketry.operators import cleaning, versions
 from basketry.plans import reports, sales
 from basketry.sources import landing
 from basketry.sources.exports import read_export
@@ -108,3 +108,15 @@ def test_results_do_not_depend_on_partitioning(spark, odd_dir):
         _bag(reports.top_selling_items(shuffled[2], shuffled[1]))
     assert _bag(reports.most_purchased_customers(customers, orders)) == \
         _bag(reports.most_purchased_customers(shuffled[0], shuffled[1]))
+
+
+def test_merging_changes_shuffles_each_table_once(spark, small_dir):
+    orders, updates = (read_export(spark, small_dir, name) for name in ("order_headers", "order_updates"))
+    broadcast = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        merged = versions.apply_changes(versions.latest_order_versions(orders), updates)
+        plan = merged._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", broadcast)
+    assert plan.count("Exchange hashpartitioning") == 2
