@@ -68,6 +68,19 @@ def test_recommendations_shape(spark, mid_dir):
                for v in per_customer.values())
 
 
+def test_recommendations_do_not_join_the_order_lines_again(spark, tmp_path):
+    # Made-up purchases: three customers, each with two of three SKUs.
+    orders, items = str(tmp_path / "orders"), str(tmp_path / "items")
+    spark.createDataFrame([(1, 1, None), (2, 2, None), (3, 3, None)],
+                          "id BIGINT, customer__id BIGINT, cancelled_at TIMESTAMP").write.parquet(orders)
+    spark.createDataFrame([(1, "A", 1), (1, "B", 1), (2, "B", 1), (2, "C", 1), (3, "A", 1), (3, "C", 1)],
+                          "order_id BIGINT, sku STRING, quantity BIGINT").write.parquet(items)
+    recs = models.product_recommendations(spark.read.parquet(items), spark.read.parquet(orders))
+    assert not [file for file in recs.inputFiles() if str(tmp_path) in file]
+    bought = {(r["customer_id"], r["SKU"]) for r in recs.collect() if r["already_bought"]}
+    assert bought == {(1, "A"), (1, "B"), (2, "B"), (2, "C"), (3, "A"), (3, "C")}
+
+
 def test_forecast_follows_a_linear_trend(spark):
     # Made-up sales: SKU A sells 10, 20, 30 units in three months, B sells 5 once.
     orders = spark.createDataFrame(
